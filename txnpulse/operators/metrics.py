@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnpulse.config import use_utc
 from txnpulse.functions.parsing import line_tokens
+from txnpulse.schemas import MONEY_TOTAL
 
 
 def _rate(successes: str, orders: str) -> Column:
@@ -250,3 +251,153 @@ def partition_offsets(feed: DataFrame) -> DataFrame:
         (F.max("record_offset") + 1).alias("end_offset"),
         F.count(F.lit(1)).alias("records"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Finest-grain rollups.  A long-running job keeps one small table per feed at
+# the finest grain its metrics need and derives every metric from it; the
+# grain grows with distinct keys (provinces x minutes, days x categories x
+# regions, phones x days), not with message volume.
+
+RECHARGE_GRAIN_KEYS = ["province", "minute"]
+ORDER_GRAIN_KEYS = ["day", "category", "region"]
+TOPUP_GRAIN_KEYS = ["phone", "day"]
+
+
+def recharge_grain(facts: DataFrame) -> DataFrame:
+    """Orders, successes and successful money per province and minute."""
+    return facts.groupBy(*RECHARGE_GRAIN_KEYS).agg(*_recharge_measures())
+
+
+def recharge_metrics_from_grain(grain: DataFrame) -> dict[str, DataFrame]:
+    """The seven recharge metrics from (province, minute) totals."""
+    g = grain.withColumn("day", F.substring("minute", 1, 8)).withColumn("hour", F.substring("minute", 1, 10))
+
+    def summed(keys: list[str]) -> DataFrame:
+        return g.groupBy(*keys).agg(
+            F.sum("orders").cast("long").alias("orders"),
+            F.sum("successes").cast("long").alias("successes"),
+            F.sum("money").cast(MONEY_TOTAL).alias("money"),
+        )
+
+    ph = summed(["province", "hour"])
+
+    def volume(df: DataFrame) -> DataFrame:
+        keys = [c for c in df.columns if c not in ("orders", "successes", "money")]
+        return df.where(F.col("successes") > 0).select(*keys, "money", F.col("successes").alias("orders"))
+    return {
+        "daily_overview": summed(["day"]),
+        "minute_trend": summed(["minute"]),
+        "hourly_failures": ph.select(
+            "province", "hour", (F.col("orders") - F.col("successes")).alias("failures")
+        ).where(F.col("failures") > 0),
+        "hourly_volume": volume(summed(["hour"])),
+        "province_minute_volume": volume(summed(["province", "minute"])),
+        "province_hourly_volume": volume(ph),
+        "success_rate": ph.select(
+            "province", "hour", "orders", "successes", _rate("successes", "orders").alias("success_rate")
+        ),
+    }
+
+
+def recharge_monitor_table(grain: DataFrame) -> DataFrame:
+    """All seven recharge metrics as one table keyed by (metric, province, bucket)."""
+    m = recharge_metrics_from_grain(grain)
+    null_s = F.lit(None).cast("string")
+    null_l = F.lit(None).cast("long")
+    null_m = F.lit(None).cast("decimal(28,2)")
+    null_d = F.lit(None).cast("double")
+
+    def shape(name, df, province, bucket, orders, successes, money, rate):
+        return df.select(
+            F.lit(name).alias("metric"),
+            province.alias("province"),
+            bucket.alias("bucket"),
+            orders.cast("long").alias("orders"),
+            successes.cast("long").alias("successes"),
+            money.cast("decimal(28,2)").alias("money"),
+            rate.cast("double").alias("success_rate"),
+        )
+
+    c = F.col
+    parts = [
+        shape("daily_overview", m["daily_overview"], null_s, c("day"), c("orders"), c("successes"), c("money"), null_d),
+        shape("minute_trend", m["minute_trend"], null_s, c("minute"), c("orders"), c("successes"), c("money"), null_d),
+        shape("hourly_failures", m["hourly_failures"], c("province"), c("hour"), c("failures"), null_l, null_m, null_d),
+        shape("hourly_volume", m["hourly_volume"], null_s, c("hour"), c("orders"), null_l, c("money"), null_d),
+        shape("province_minute_volume", m["province_minute_volume"], c("province"), c("minute"), c("orders"), null_l,
+              c("money"), null_d),
+        shape("province_hourly_volume", m["province_hourly_volume"], c("province"), c("hour"), c("orders"), null_l,
+              c("money"), null_d),
+        shape("success_rate", m["success_rate"], c("province"), c("hour"), c("orders"), c("successes"), null_m,
+              c("success_rate")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def order_grain(located: DataFrame) -> DataFrame:
+    """Orders and money per day, category and region (null for unlocated)."""
+    return located.groupBy(*ORDER_GRAIN_KEYS).agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("money"))
+
+
+def order_metrics_from_grain(grain: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "daily_revenue": grain.groupBy("day").agg(F.sum("money").cast(MONEY_TOTAL).alias("money")),
+        "category_count": grain.groupBy("category").agg(F.sum("orders").cast("long").alias("orders")),
+        "region_revenue": grain.groupBy("region").agg(F.sum("money").cast(MONEY_TOTAL).alias("money")),
+    }
+
+
+def shop_order_table(grain: DataFrame) -> DataFrame:
+    """Revenue per day, orders per category and revenue per region as one
+    table keyed by (metric, group_key)."""
+    m = order_metrics_from_grain(grain)
+    null_l = F.lit(None).cast("long")
+    null_m = F.lit(None).cast("decimal(28,2)")
+    return (
+        m["daily_revenue"].select(F.lit("daily_revenue").alias("metric"), F.col("day").alias("group_key"),
+                                  null_l.alias("orders"), F.col("money").cast("decimal(28,2)").alias("money"))
+        .unionByName(m["category_count"].select(F.lit("category_count").alias("metric"),
+                                                F.col("category").alias("group_key"),
+                                                F.col("orders").cast("long").alias("orders"), null_m.alias("money")))
+        .unionByName(m["region_revenue"].select(F.lit("region_revenue").alias("metric"),
+                                                F.col("region").alias("group_key"), null_l.alias("orders"),
+                                                F.col("money").cast("decimal(28,2)").alias("money")))
+    )
+
+
+def topup_grain(facts: DataFrame) -> DataFrame:
+    """Money and top-ups per phone and UTC calendar day."""
+    return facts.groupBy("phone", _utc_format(facts, "yyyy-MM-dd").alias("day")).agg(
+        F.sum("amount").alias("money"), F.count(F.lit(1)).alias("topups")
+    )
+
+
+def topup_metrics_from_grain(grain: DataFrame) -> dict[str, DataFrame]:
+    monthly = (
+        grain.groupBy("phone", F.substring("day", 1, 7).alias("month"))
+        .agg(F.sum("money").cast(MONEY_TOTAL).alias("money"), F.sum("topups").cast("long").alias("topups"))
+        .withColumn("avg_money", F.col("money").cast("double") / F.col("topups"))
+    )
+    daily = grain.groupBy("day").agg(F.sum("money").cast(MONEY_TOTAL).alias("money"))
+    return {"daily_total": daily, "monthly_average": monthly}
+
+
+def topup_monitor_table(grain: DataFrame) -> DataFrame:
+    """Daily totals and per-phone monthly means as one table keyed by
+    (metric, phone, bucket)."""
+    m = topup_metrics_from_grain(grain)
+    daily = m["daily_total"].select(
+        F.lit("daily_total").alias("metric"), F.lit(None).cast("string").alias("phone"), F.col("day").alias("bucket"),
+        F.col("money").cast("decimal(28,2)").alias("money"), F.lit(None).cast("long").alias("topups"),
+        F.lit(None).cast("double").alias("avg_money"),
+    )
+    monthly = m["monthly_average"].select(
+        F.lit("monthly_average").alias("metric"), "phone", F.col("month").alias("bucket"),
+        F.col("money").cast("decimal(28,2)").alias("money"), F.col("topups").cast("long").alias("topups"),
+        "avg_money",
+    )
+    return daily.unionByName(monthly)
