@@ -38,7 +38,8 @@ def test_recharge_monitor_equals_batch_metrics(spark, data_dir, scratch):
     assert same(job.metric("province_minute_volume"), M.province_minute_volume(facts))
     assert same(job.metric("success_rate"), M.province_success_rate(facts))
     assert same(job.metric("hourly_failures"), M.province_hourly_failures(facts))
-    assert same(job.top_provinces.newest_batch(), M.top_provinces(M.province_totals(facts)))
+    assert same(job.top_provinces(), M.top_provinces(M.province_totals(facts)))
+    assert same(job.top_province_hours(), M.top_province_hours(M.province_success_rate(facts)))
     assert job.rejects().count() > 0
     assert len(job.grain.applied_runs()) >= 4
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -85,21 +84,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after checking its size.
 
-    The count runs once on the (small, cached) dimension.  A dimension over
-    the limit is returned unmarked, so Spark plans a shuffle join and AQE can
-    still split skewed partitions.
+    The dimension is cached and counted once; the broadcast then reads the
+    cache.  A dimension over the limit is returned unmarked, so Spark plans
+    a shuffle join and AQE can still split skewed partitions.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    cached = df.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
 
 
-def is_local_file_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnpulse.config import shared_root
+
 from txnpulse.operators import metrics as M
 from txnpulse.operators.orders import decode_orders, normalize_order_times
 from txnpulse.operators.recharge import (
@@ -128,7 +130,13 @@ def top_provinces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recharge_rollup_check(spark: SparkSession, folder: str) -> DataFrame:
-    return M.rollup_checks(I.recharge_facts(spark, folder))
+    """Agreement of the recharge metrics.  The metrics run separately over
+    the same facts, so the narrow facts are written once to the checkpoint
+    folder (which also cuts the lineage) instead of parsing the feed for
+    every metric."""
+    shared_root(spark)
+    facts = I.recharge_facts(spark, folder).select("province", "day", "hour", "minute", "success", "fee")
+    return M.rollup_checks(facts.checkpoint(eager=True))
 
 
 def topup_decode_query(spark: SparkSession, folder: str) -> DataFrame:

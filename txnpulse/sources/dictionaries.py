@@ -41,25 +41,32 @@ def load_province_dictionary(lines: DataFrame) -> Loaded:
     an empty code or no name is malformed.  Exact repeated lines count once.
     A code given with two or more different names is a conflict, and none of
     its lines load, because joining on it would multiply fact rows.
+
+    One shuffle groups the well-formed lines by code; a code's distinct
+    lines are few (the file is a small fixed-size dictionary).
     """
-    distinct_lines = lines.where(F.col("line") != "").select("line").distinct()
     parts = F.split(F.col("line"), " ", -1)
-    parsed = distinct_lines.select(
+    parsed = lines.where(F.col("line") != "").select(
         "line",
         F.get(parts, 0).alias("province_code"),
         F.get(parts, 1).alias("province"),
     )
     malformed = (F.col("province_code") == "") | F.col("province").isNull() | (F.col("province") == "")
-    well = parsed.where(~malformed)
-    names_per_code = well.groupBy("province_code").agg(F.count_distinct("province").alias("names"))
-    checked = well.join(names_per_code, "province_code")
-    table = (
-        checked.where(F.col("names") == 1)
-        .select("province_code", "province")
-        .distinct()
+    by_code = (
+        parsed.where(~malformed)
+        .groupBy("province_code")
+        .agg(
+            F.count_distinct("province").alias("names"),
+            F.min("province").alias("province"),
+            F.collect_set("line").alias("lines"),
+        )
     )
-    rejects = parsed.where(malformed).select("line", F.lit("malformed").alias("reason")).unionByName(
-        checked.where(F.col("names") > 1).select("line", F.lit("conflict").alias("reason"))
+    table = by_code.where(F.col("names") == 1).select("province_code", "province")
+    rejects = (
+        parsed.where(malformed).select("line").distinct().select("line", F.lit("malformed").alias("reason"))
+        .unionByName(
+            by_code.where(F.col("names") > 1).select(F.explode("lines").alias("line"), F.lit("conflict").alias("reason"))
+        )
     )
     return Loaded(table, rejects)
 

@@ -34,6 +34,7 @@ from txnpulse.sinks.kv_store import (
     topup_month_entries,
 )
 from txnpulse.sinks.ledger import Ledger
+from txnpulse.sources.feeds import spread
 from txnpulse.sinks.sql_table import HourMoneyTable
 from txnpulse.streaming.runner import (
     BatchHook,
@@ -101,12 +102,11 @@ class RechargeMonitor(_DeltaJob):
         self.store = KeyValueStore(spark, f"{self.folder}/store", store_dump) if store_dump is not None else None
         self.hours = HourMoneyTable(spark, f"{self.folder}/hour_money", hour_money) if hour_money is not None else None
         self.key_prefix = key_prefix
-        self.top_hours = LatestTable(spark, f"{self.folder}/top_province_hours", ["rank"])
-        self.top_provinces = LatestTable(spark, f"{self.folder}/top_provinces", ["rank"])
+        self.rankings = LatestTable(spark, f"{self.folder}/rankings", ["ranking", "rank"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        parsed = parse_recharge(recharge_filter(batch)).persist()
+        parsed = parse_recharge(recharge_filter(spread(batch))).persist()
         try:
             self.rejects_log.write(_rejects(parsed), batch_id)
             facts = enrich_province(_valid(parsed, RECHARGE_FACT_COLUMNS), self.provinces, checked=True)
@@ -121,17 +121,38 @@ class RechargeMonitor(_DeltaJob):
             )
         if self.hours is not None:
             self.hours.upsert(metrics["hourly_volume"], rid)
-        totals = M.recharge_metrics_from_grain(self.grain.totals())
-        self.top_hours.write(M.top_province_hours(totals["success_rate"]), batch_id)
-        by_province = totals["success_rate"].groupBy("province").agg(
+        # Both rankings are recomputed over cumulative totals (never over
+        # one batch) and published together in one write.
+        rates = M.recharge_metrics_from_grain(self.grain.totals())["success_rate"]
+        by_province = rates.groupBy("province").agg(
             F.sum("orders").alias("orders"), F.sum("successes").alias("successes")
         ).withColumn("success_rate", F.expr("CAST((2000 * successes + orders) DIV (2 * orders) AS DOUBLE) / 10"))
-        self.top_provinces.write(M.top_provinces(by_province), batch_id)
+        hours = M.top_province_hours(rates).select(
+            F.lit("province_hours").alias("ranking"), "rank", "province", "hour", "orders",
+            F.lit(None).cast("long").alias("successes"), "success_rate",
+        )
+        provinces = M.top_provinces(by_province).select(
+            F.lit("provinces").alias("ranking"), "rank", "province", F.lit(None).cast("string").alias("hour"),
+            "orders", "successes", "success_rate",
+        )
+        self.rankings.write(hours.unionByName(provinces), batch_id)
 
     def totals(self) -> DataFrame:
         """All seven metrics over every committed batch, as one table."""
         return M.recharge_monitor_table(self.grain.totals())
 
+    def top_province_hours(self) -> DataFrame | None:
+        """The newest published ranking of (province, hour) groups."""
+        newest = self.rankings.newest_batch()
+        return None if newest is None else newest.where(F.col("ranking") == "province_hours").select(
+            "rank", "province", "hour", "orders", "success_rate")
+
+    def top_provinces(self) -> DataFrame | None:
+        """The newest published ranking of provinces."""
+        newest = self.rankings.newest_batch()
+        return None if newest is None else newest.where(F.col("ranking") == "provinces").select(
+            "rank", "province", "orders", "successes", "success_rate")
+
     def metric(self, name: str) -> DataFrame:
         return M.recharge_metrics_from_grain(self.grain.totals())[name]
 
@@ -152,7 +173,7 @@ class ShopOrderJob(_DeltaJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        parsed = parse_orders(batch).persist()
+        parsed = parse_orders(spread(batch)).persist()
         try:
             self.rejects_log.write(_rejects(parsed), batch_id)
             located = geolocate(_valid(parsed, ORDER_FACT_COLUMNS), self.lookup, checked=True)
@@ -186,7 +207,7 @@ class TopupMonitor(_DeltaJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        parsed = parse_topup(batch).persist()
+        parsed = parse_topup(spread(batch)).persist()
         try:
             self.rejects_log.write(_rejects(parsed), batch_id)
             self.grain.apply(M.topup_grain(_valid(parsed, TOPUP_FACT_COLUMNS)), rid)
