@@ -30,22 +30,21 @@ def shared_root(spark: SparkSession) -> str:
     It is ``spark.checkpoint.dir`` when the cluster names one: a shared,
     fault-tolerant folder every executor can reach.  Only a local-mode
     session without that setting gets a fresh folder under the system
-    temporary directory, which is then recorded as its checkpoint folder.
+    temporary directory, which then becomes its checkpoint folder.
     """
+    context = spark.sparkContext
+    jdir = context._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs on a cluster"
             )
         root = tempfile.mkdtemp(prefix="txnpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not jdir.isDefined():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

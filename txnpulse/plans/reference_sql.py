@@ -23,8 +23,7 @@ def reference_sql(name: str) -> str:
     ctes = ",\n".join((SQL_DIR / f"{p}.sql").read_text().strip() for p in parts)
     body = rest.strip()
     if body.upper().startswith("WITH "):
-        body = body[5:]
-        return f"WITH {ctes},\n{body}"
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 

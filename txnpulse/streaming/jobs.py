@@ -123,7 +123,7 @@ class RechargeMonitor(_DeltaJob):
             self.hours.upsert(metrics["hourly_volume"], rid)
         # Both rankings are recomputed over cumulative totals (never over
         # one batch) and published together in one write.
-        rates = M.recharge_metrics_from_grain(self.grain.totals())["success_rate"]
+        rates = M.recharge_metrics_from_grain(self.grain.totals())["success_rate"].cache()
         by_province = rates.groupBy("province").agg(
             F.sum("orders").alias("orders"), F.sum("successes").alias("successes")
         ).withColumn("success_rate", F.expr("CAST((2000 * successes + orders) DIV (2 * orders) AS DOUBLE) / 10"))
@@ -136,10 +136,17 @@ class RechargeMonitor(_DeltaJob):
             "orders", "successes", "success_rate",
         )
         self.rankings.write(hours.unionByName(provinces), batch_id)
+        rates.unpersist()
+
+    def grain_totals(self) -> DataFrame:
+        """(province, minute) totals over every committed batch, written once
+        to the checkpoint folder so the seven metrics read them, not the
+        ledger, and the lineage is cut."""
+        return self.grain.totals().checkpoint(eager=True)
 
     def totals(self) -> DataFrame:
         """All seven metrics over every committed batch, as one table."""
-        return M.recharge_monitor_table(self.grain.totals())
+        return M.recharge_monitor_table(self.grain_totals())
 
     def top_province_hours(self) -> DataFrame | None:
         """The newest published ranking of (province, hour) groups."""
@@ -154,7 +161,7 @@ class RechargeMonitor(_DeltaJob):
             "rank", "province", "orders", "successes", "success_rate")
 
     def metric(self, name: str) -> DataFrame:
-        return M.recharge_metrics_from_grain(self.grain.totals())[name]
+        return M.recharge_metrics_from_grain(self.grain_totals())[name]
 
 
 class ShopOrderJob(_DeltaJob):
