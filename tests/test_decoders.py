@@ -192,3 +192,12 @@ def test_time_normalization(spark):
     assert out[0].gap_ms == 1491966127999 - 1491966060000
     assert out[1].event_ms is None and out[2].event_ms is None and out[2].gap_ms is None
     assert 3 not in out
+
+
+def test_compact_time_columns(spark):
+    from txnpulse.operators.times import normalize_compact_times
+
+    df = spark.createDataFrame([("201704120302", "201704120301"), ("201702300000", "201704120301")], "a string, b string")
+    out = normalize_compact_times(df, ["a", "b"], gap=("a", "b")).collect()
+    assert out[0].gap_ms == 60000 and out[0].b_ms == 1491966060000 and out[0].a_text == "201704120302"
+    assert out[1].a_ms is None and out[1].gap_ms is None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnpulse.config import shared_root
 
@@ -135,8 +136,9 @@ def recharge_rollup_check(spark: SparkSession, folder: str) -> DataFrame:
     folder (which also cuts the lineage) instead of parsing the feed for
     every metric."""
     shared_root(spark)
-    facts = I.recharge_facts(spark, folder).select("province", "day", "hour", "minute", "success", "fee")
-    return M.rollup_checks(facts.checkpoint(eager=True))
+    narrow = I.recharge_facts(spark, folder).select("province", "minute", "success", "fee").checkpoint(eager=True)
+    facts = narrow.withColumn("day", F.substring("minute", 1, 8)).withColumn("hour", F.substring("minute", 1, 10))
+    return M.rollup_checks(facts)
 
 
 def topup_decode_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,13 +128,17 @@ def order_daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _run_totals(spark, "order-daily-revenue", M.order_daily_revenue(facts), ["day"]).result()
 
 
-def order_hourly_window_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def order_hourly_window_revenue(spark: SparkSession, folder: str, watermark: str | None = None) -> DataFrame:
     """Revenue and orders in one-hour tumbling event-time windows.
 
-    No watermark: a late order counts in its own window whatever its delay,
-    so no window is ever closed (state grows with the number of hours).
+    By default there is no watermark: a late order counts in its own window
+    whatever its delay, and no window is ever closed, so state grows with
+    the number of hours.  ``watermark`` (such as "30 days") bounds the state
+    and drops orders later than that.
     """
     facts = _valid(parse_orders(_stream(spark, folder, "order_feed")), ORDER_FACT_COLUMNS)
+    if watermark:
+        facts = facts.withWatermark("event_time", watermark)
     agg = facts.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.sum("amount").alias("money"), F.count(F.lit(1)).alias("orders")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "money", "orders")

@@ -91,9 +91,16 @@ class KeyValueStore:
         self.ledger = Ledger(spark, path, STORE_KEYS, ["value"])
         self.dump = dump
 
-    def merge(self, entries: DataFrame, run_id: str) -> None:
-        """Add one run's entries; the same run id applied again changes nothing."""
-        self.ledger.apply(entries.groupBy(*STORE_KEYS).agg(F.sum("value").alias("value")), run_id)
+    def merge(self, entries: DataFrame, run_id: str, one_per_key: bool = False) -> None:
+        """Add one run's entries; the same run id applied again changes nothing.
+
+        Entries are summed per (store_key, field) first, unless the caller
+        knows there is already one entry per key (layouts of one metric row
+        per key), which saves a shuffle.
+        """
+        if not one_per_key:
+            entries = entries.groupBy(*STORE_KEYS).agg(F.sum("value").alias("value"))
+        self.ledger.apply(entries, run_id)
 
     def content(self) -> DataFrame:
         """Every key and field after all merges; a missing stored value is 0."""

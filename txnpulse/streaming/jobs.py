@@ -57,13 +57,21 @@ def _rejects(parsed: DataFrame) -> DataFrame:
 
 
 class _DeltaJob:
-    """Shared plumbing of the delta-mode jobs."""
+    """Shared plumbing of the delta-mode jobs.
+
+    Every ``compact_every`` batches the job folds its per-batch grain
+    increments into a snapshot, so reading the totals stays proportional to
+    the number of keys rather than the number of batches.
+    """
+
+    compact_every = 100
 
     def __init__(self, spark: SparkSession, folder: str, on_batch_written: BatchHook | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.rejects_log = BatchLog(spark, f"{self.folder}/rejects")
         self.on_batch_written = on_batch_written
+        self.grain: Ledger | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -74,6 +82,8 @@ class _DeltaJob:
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
+        if self.grain is not None and self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.grain.compact()
         if self.on_batch_written is not None:
             self.on_batch_written(batch_id)
 
@@ -117,7 +127,8 @@ class RechargeMonitor(_DeltaJob):
         metrics = M.recharge_metrics_from_grain(delta)
         if self.store is not None:
             self.store.merge(
-                recharge_hash_entries(metrics["daily_overview"], metrics["minute_trend"], self.key_prefix), rid
+                recharge_hash_entries(metrics["daily_overview"], metrics["minute_trend"], self.key_prefix), rid,
+                one_per_key=True,
             )
         if self.hours is not None:
             self.hours.upsert(metrics["hourly_volume"], rid)
@@ -191,7 +202,8 @@ class ShopOrderJob(_DeltaJob):
             delta = self.spark.read.parquet(f"{self.grain.entries_path}/run={rid}")
             m = M.order_metrics_from_grain(delta)
             self.store.merge(
-                order_hash_entries(m["daily_revenue"], m["category_count"], m["region_revenue"], self.key_prefix), rid
+                order_hash_entries(m["daily_revenue"], m["category_count"], m["region_revenue"], self.key_prefix), rid,
+                one_per_key=True,
             )
 
     def totals(self) -> DataFrame:
@@ -226,7 +238,7 @@ class TopupMonitor(_DeltaJob):
             entries = topup_day_entries(m["daily_total"], self.key_prefix).unionByName(
                 topup_month_entries(m["monthly_average"], self.key_prefix)
             )
-            self.store.merge(entries, rid)
+            self.store.merge(entries, rid, one_per_key=True)
 
     def totals(self) -> DataFrame:
         return M.topup_monitor_table(self.grain.totals())
@@ -276,6 +288,20 @@ class RunningTotals:
         return self.table.read()
 
 
+def console_totals(aggregated: DataFrame, checkpoint: str, num_rows: int = 10, output_mode: str = "complete",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Print the first rows of a streaming aggregation after each batch."""
+    return (
+        aggregated.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", num_rows)
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def offset_report(spark: SparkSession, folder: str, stream: DataFrame, trigger: dict | None = None):
     """For each micro-batch, the offset range read from each partition.
 
