@@ -201,3 +201,12 @@ def test_compact_time_columns(spark):
     out = normalize_compact_times(df, ["a", "b"], gap=("a", "b")).collect()
     assert out[0].gap_ms == 60000 and out[0].b_ms == 1491966060000 and out[0].a_text == "201704120302"
     assert out[1].a_ms is None and out[1].gap_ms is None
+
+
+def test_ipv4_octets_allow_leading_zeros(spark):
+    from txnpulse.functions.parsing import ipv4_to_number
+
+    df = spark.createDataFrame([("010.000.0.0000000000000000000001",), ("10.0.0.0256",), ("10..0.1",), ("10.0.0.1 ",)],
+                               "ip string")
+    got = [r[0] for r in df.select(ipv4_to_number(F.col("ip"))).collect()]
+    assert got == [167772161, None, None, None]

@@ -80,7 +80,11 @@ def ipv4_to_number(ip: Column) -> Column:
     anything else gives null.
     """
     parts = F.split(ip, r"\.", -1)
-    octets = [F.get(parts, i).try_cast(T.LongType()) for i in range(4)]
+    # Leading zeros are dropped first, so any number of them is allowed;
+    # more than three significant digits can never be 0 to 255.
+    octets = [
+        F.regexp_extract(F.get(parts, i), r"^0*([0-9]{1,3})$", 1).try_cast(T.LongType()) for i in range(4)
+    ]
     all_in_range = octets[0] <= 255
     for o in octets[1:]:
         all_in_range = all_in_range & (o <= 255)

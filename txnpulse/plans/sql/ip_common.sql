@@ -31,14 +31,14 @@ ip_ranges AS (
 order_ipnum AS (
   SELECT f.*,
          CASE WHEN regexp_full_match(ip, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+')
-                   AND TRY_CAST(string_split(ip, '.')[1] AS BIGINT) <= 255
-                   AND TRY_CAST(string_split(ip, '.')[2] AS BIGINT) <= 255
-                   AND TRY_CAST(string_split(ip, '.')[3] AS BIGINT) <= 255
-                   AND TRY_CAST(string_split(ip, '.')[4] AS BIGINT) <= 255
-              THEN TRY_CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216
-                 + TRY_CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
-                 + TRY_CAST(string_split(ip, '.')[3] AS BIGINT) * 256
-                 + TRY_CAST(string_split(ip, '.')[4] AS BIGINT) END AS ip_num
+                   AND TRY_CAST(regexp_extract(string_split(ip, '.')[1], '^0*([0-9]{1,3})$', 1) AS BIGINT) <= 255
+                   AND TRY_CAST(regexp_extract(string_split(ip, '.')[2], '^0*([0-9]{1,3})$', 1) AS BIGINT) <= 255
+                   AND TRY_CAST(regexp_extract(string_split(ip, '.')[3], '^0*([0-9]{1,3})$', 1) AS BIGINT) <= 255
+                   AND TRY_CAST(regexp_extract(string_split(ip, '.')[4], '^0*([0-9]{1,3})$', 1) AS BIGINT) <= 255
+              THEN TRY_CAST(regexp_extract(string_split(ip, '.')[1], '^0*([0-9]{1,3})$', 1) AS BIGINT) * 16777216
+                 + TRY_CAST(regexp_extract(string_split(ip, '.')[2], '^0*([0-9]{1,3})$', 1) AS BIGINT) * 65536
+                 + TRY_CAST(regexp_extract(string_split(ip, '.')[3], '^0*([0-9]{1,3})$', 1) AS BIGINT) * 256
+                 + TRY_CAST(regexp_extract(string_split(ip, '.')[4], '^0*([0-9]{1,3})$', 1) AS BIGINT) END AS ip_num
   FROM order_facts f
 ),
 located_orders AS (
