@@ -88,3 +88,39 @@ def test_upsert_statement_keeps_values_out_of_text():
         pass
     else:
         raise AssertionError("identifier was not checked")
+
+
+class FolderClient:
+    """A stand-in key-value client that appends commands to files in a folder,
+    since tasks run in other processes than the test."""
+
+    def __init__(self, folder):
+        import os
+        import uuid
+
+        self.path = os.path.join(folder, f"{uuid.uuid4().hex}.txt")
+
+    def hset(self, key, field, value):
+        with open(self.path, "a") as f:
+            f.write(f"HSET\t{key}\t{field}\t{value}\n")
+
+    def set(self, key, value):
+        with open(self.path, "a") as f:
+            f.write(f"SET\t{key}\t{value}\n")
+
+
+def test_push_to_store_writes_absolute_values(spark):
+    import glob
+    import tempfile
+
+    from txnpulse.sinks.kv_store import push_to_store
+
+    folder = tempfile.mkdtemp(prefix="kv-client-")
+    content = spark.createDataFrame(
+        [("order:day:20240101", "money", Decimal("11.75")), ("phone:daymoney:2024-01-01", None, Decimal("3.00"))],
+        "store_key string, field string, value decimal(38,2)",
+    )
+    push_to_store(content, lambda: FolderClient(folder))
+    push_to_store(content, lambda: FolderClient(folder))
+    lines = sorted({line for p in glob.glob(f"{folder}/*.txt") for line in open(p).read().splitlines()})
+    assert lines == ["HSET\torder:day:20240101\tmoney\t11.75", "SET\tphone:daymoney:2024-01-01\t3.00"]

@@ -125,3 +125,13 @@ def test_offset_report_ranges_cover_each_partition(spark, data_dir, scratch):
         assert sum(r[2] for r in mine) == n
         for (a, b, _), (c, _, _) in zip(mine, mine[1:]):
             assert b <= c
+
+
+def test_command_line_job_runs_once(spark, data_dir, scratch):
+    from txnpulse.__main__ import main
+
+    folder = f"{data_dir}/odd"
+    main(["shop-orders", "--tables", folder, "--feed", f"{folder}/order_feed.parquet", "--trigger", "once",
+          "--work", scratch])
+    job = ShopOrderJob(spark, scratch, I.ip_ranges(spark, folder).table)
+    assert same(job.metric("daily_revenue"), M.order_daily_revenue(I.order_facts(spark, folder)))
