@@ -124,3 +124,16 @@ def test_push_to_store_writes_absolute_values(spark):
     push_to_store(content, lambda: FolderClient(folder))
     lines = sorted({line for p in glob.glob(f"{folder}/*.txt") for line in open(p).read().splitlines()})
     assert lines == ["HSET\torder:day:20240101\tmoney\t11.75", "SET\tphone:daymoney:2024-01-01\t3.00"]
+
+
+def test_latest_table_compaction_keeps_newest_values(spark, scratch):
+    from txnpulse.streaming.runner import LatestTable
+
+    table = LatestTable(spark, scratch, ["k"])
+    table.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    table.write(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    table.compact(1)
+    table.write(spark.createDataFrame([("b", 5)], "k string, v long"), 2)
+    table.write(spark.createDataFrame([("b", 5)], "k string, v long"), 2)
+    assert {r.k: r.v for r in table.read().collect()} == {"a": 2, "b": 5}
+    assert table.read().columns == ["k", "v"]

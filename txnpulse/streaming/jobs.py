@@ -252,9 +252,13 @@ class RunningTotals:
 
     ``update`` mode emits the changed keys' absolute totals each batch;
     ``complete`` mode emits every key.  Each batch's rows are written under
-    its batch id, and the newest value per key is the running total.
+    its batch id, and the newest value per key is the running total.  In
+    update mode the written batches are folded into a snapshot every
+    ``compact_every`` batches.
     """
 
+    compact_every = 100
+
     def __init__(self, spark: SparkSession, folder: str, keys: list[str], output_mode: str = "update",
                  on_batch_written: BatchHook | None = None, show_rows: int = 0, finish=None):
         self.spark = spark
@@ -275,6 +279,8 @@ class RunningTotals:
         if self.show_rows:
             rows.show(self.show_rows, truncate=False)
         self.table.write(rows, batch_id)
+        if self.output_mode == "update" and self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.table.compact(batch_id)
         if self.on_batch_written is not None:
             self.on_batch_written(batch_id)
 

@@ -56,7 +56,12 @@ def committed_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 class LatestTable:
-    """Absolute totals written per batch; the newest batch of a key wins."""
+    """Absolute totals written per batch; the newest batch of a key wins.
+
+    ``compact`` folds every batch up to a given one into a snapshot of the
+    newest value per key (``snapshot/upto=<batch>``); reads then combine the
+    newest snapshot with the batches after it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
@@ -68,16 +73,39 @@ class LatestTable:
             f"{self.path}/run={run_id(batch_id)}"
         )
 
-    def read(self) -> DataFrame | None:
-        folders = committed_folders(self.spark, self.path)
-        if not folders:
+    def _snapshot(self) -> tuple[str | None, int]:
+        folder = f"{self.path}/snapshot"
+        done = [
+            name for name in sorted(list_children(self.spark, folder))
+            if name.startswith("upto=") and path_exists(self.spark, f"{folder}/{name}/_SUCCESS")
+        ]
+        if not done:
+            return None, -1
+        return f"{folder}/{done[-1]}", int(done[-1][len("upto="):])
+
+    def _batches(self, after: int) -> list[str]:
+        return [f for f in committed_folders(self.spark, self.path) if int(f.rsplit("=b", 1)[1]) > after]
+
+    def _newest(self, with_batch: bool = False) -> DataFrame | None:
+        snapshot, upto = self._snapshot()
+        paths = ([snapshot] if snapshot else []) + self._batches(upto)
+        if not paths:
             return None
-        df = self.spark.read.parquet(*folders)
+        df = self.spark.read.parquet(*paths)
         values = [c for c in df.columns if c not in self.keys and c != "_batch"]
-        newest = df.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
-        )
-        return newest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        newest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v"))
+        cols = [*values, "_batch"] if with_batch else values
+        return newest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in cols])
+
+    def read(self) -> DataFrame | None:
+        return self._newest()
+
+    def compact(self, upto_batch: int) -> None:
+        newest = self._newest(with_batch=True)
+        if newest is not None:
+            newest.where(F.col("_batch") <= upto_batch).write.mode("overwrite").parquet(
+                f"{self.path}/snapshot/upto={int(upto_batch):012d}"
+            )
 
     def newest_batch(self) -> DataFrame | None:
         """The rows of the newest committed batch (for complete-mode outputs)."""
