@@ -218,3 +218,41 @@ def partition_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     for f in feeds[1:]:
         union = union.unionByName(f)
     return M.partition_offsets(union)
+
+
+def feed_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed quality: for each decoder input and reject reason, how many
+    messages were quarantined and what share of the decoder's input that is.
+
+    The decoder inputs are the kept recharge messages and every top-up and
+    order message.  Each feed is parsed once; the three parsed streams are
+    counted in one aggregate, and the shares are taken over its few rows.
+    """
+    from pyspark.sql import Window
+
+    from txnpulse.operators.orders import parse_orders
+    from txnpulse.operators.recharge import parse_recharge
+    from txnpulse.operators.topup import parse_topup
+
+    parsed = [
+        ("recharge_feed", parse_recharge(recharge_filter(I.feed(spark, folder, "recharge_feed")))),
+        ("topup_feed", parse_topup(I.feed(spark, folder, "topup_feed"))),
+        ("order_feed", parse_orders(I.feed(spark, folder, "order_feed"))),
+    ]
+    tagged = None
+    for name, df in parsed:
+        part = df.select(F.lit(name).alias("feed"), "reject_reason")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = tagged.groupBy("feed", "reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+    per_feed = Window.partitionBy("feed")
+    return (
+        counts.withColumn("messages", F.sum("rows").over(per_feed))
+        .where(F.col("reject_reason").isNotNull())
+        .select(
+            "feed",
+            "reject_reason",
+            F.col("rows").alias("rejects"),
+            "messages",
+            (F.col("rows") / F.col("messages")).alias("share"),
+        )
+    )

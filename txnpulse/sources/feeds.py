@@ -68,6 +68,7 @@ def kafka_options(
     starting_offsets: str | Mapping[int, int] = "earliest",
     topic: str | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source.
 
@@ -91,6 +92,8 @@ def kafka_options(
         opts["startingOffsets"] = starting_offsets
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     return opts
 
 
@@ -107,10 +110,10 @@ def envelope(raw: DataFrame) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str], starting_offsets: str = "earliest",
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Subscribe to topics on a broker and read them as text messages."""
     opts = kafka_options(bootstrap_servers, topics=topics, starting_offsets=starting_offsets,
-                         max_offsets_per_trigger=max_offsets_per_trigger)
+                         max_offsets_per_trigger=max_offsets_per_trigger, min_partitions=min_partitions)
     return envelope(spark.readStream.format("kafka").options(**opts).load())
 
 

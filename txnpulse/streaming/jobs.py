@@ -65,6 +65,10 @@ class _DeltaJob:
     """
 
     compact_every = 100
+    # Spread a micro-batch over the cores when it has fewer partitions (a
+    # file source with few files).  A broker source should rather set
+    # ``min_partitions`` on the reader and turn this off.
+    spread_input = True
 
     def __init__(self, spark: SparkSession, folder: str, on_batch_written: BatchHook | None = None):
         self.spark = spark
@@ -81,7 +85,7 @@ class _DeltaJob:
         raise NotImplementedError
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        self.process(spread(batch) if self.spread_input else batch, batch_id)
         if self.grain is not None and self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             self.grain.compact()
         if self.on_batch_written is not None:
@@ -116,7 +120,7 @@ class RechargeMonitor(_DeltaJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        parsed = parse_recharge(recharge_filter(spread(batch))).persist()
+        parsed = parse_recharge(recharge_filter(batch)).persist()
         try:
             self.rejects_log.write(_rejects(parsed), batch_id)
             facts = enrich_province(_valid(parsed, RECHARGE_FACT_COLUMNS), self.provinces, checked=True)
@@ -191,7 +195,7 @@ class ShopOrderJob(_DeltaJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        parsed = parse_orders(spread(batch)).persist()
+        parsed = parse_orders(batch).persist()
         try:
             self.rejects_log.write(_rejects(parsed), batch_id)
             located = geolocate(_valid(parsed, ORDER_FACT_COLUMNS), self.lookup, checked=True)
@@ -226,7 +230,7 @@ class TopupMonitor(_DeltaJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        parsed = parse_topup(spread(batch)).persist()
+        parsed = parse_topup(batch).persist()
         try:
             self.rejects_log.write(_rejects(parsed), batch_id)
             self.grain.apply(M.topup_grain(_valid(parsed, TOPUP_FACT_COLUMNS)), rid)
