@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnpulse.config import list_children, path_exists
 
@@ -33,6 +34,14 @@ class Ledger:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.measures = list(measures)
+        self._schema: StructType | None = None
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        """Read ledger folders with the schema the increments were written
+        with, learned once, so no schema-inference job runs per read."""
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(paths[0]).select(*self.keys, *self.measures).schema
+        return self.spark.read.schema(self._schema).parquet(*paths)
 
     @property
     def entries_path(self) -> str:
@@ -50,9 +59,14 @@ class Ledger:
         on the totals."""
         if not _RUN_ID.match(run_id):
             raise ValueError(f"run id must be letters, digits, '.', '_' or '-': {run_id!r}")
-        increments.select(*self.keys, *self.measures).write.mode("overwrite").parquet(
-            f"{self.entries_path}/run={run_id}"
-        )
+        rows = increments.select(*self.keys, *self.measures)
+        if self._schema is None:
+            self._schema = rows.schema
+        rows.write.mode("overwrite").parquet(f"{self.entries_path}/run={run_id}")
+
+    def increments(self, run_id: str) -> DataFrame:
+        """The increments one run recorded."""
+        return self._read([f"{self.entries_path}/run={run_id}"])
 
     def applied_runs(self) -> list[str]:
         return [p.rsplit("run=", 1)[1] for p in self._committed(self.entries_path)]
@@ -64,7 +78,7 @@ class Ledger:
         ]
         if not folders:
             return None
-        return self.spark.read.parquet(*folders).select(*self.keys, *self.measures)
+        return self._read(folders)
 
     def _snapshot(self) -> tuple[DataFrame | None, set[str]]:
         """The newest complete snapshot and the runs folded into it."""
@@ -78,7 +92,7 @@ class Ledger:
             return None, set()
         newest = f"{folder}/{versions[-1]}"
         folded = {r["run_id"] for r in self.spark.read.parquet(f"{newest}/folded").collect()}
-        return self.spark.read.parquet(f"{newest}/data").select(*self.keys, *self.measures), folded
+        return self._read([f"{newest}/data"]), folded
 
     def _union(self, base: DataFrame | None) -> DataFrame | None:
         snapshot, folded = self._snapshot()
@@ -109,6 +123,9 @@ class Ledger:
         if union is None:
             return None
         version = f"{self.path}/snapshot/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        union.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]).write.parquet(f"{version}/data")
+        types = {f.name: f.dataType for f in union.schema.fields}
+        # Snapshots keep the increments' types, so one schema reads both.
+        sums = [F.sum(m).cast(types[m]).alias(m) for m in self.measures]
+        union.groupBy(*self.keys).agg(*sums).write.parquet(f"{version}/data")
         self.spark.createDataFrame([(r,) for r in runs], "run_id string").write.parquet(f"{version}/folded")
         return version

@@ -127,8 +127,7 @@ class RechargeMonitor(_DeltaJob):
             self.grain.apply(M.recharge_grain(facts), rid)
         finally:
             parsed.unpersist()
-        delta = self.spark.read.parquet(f"{self.grain.entries_path}/run={rid}")
-        metrics = M.recharge_metrics_from_grain(delta)
+        metrics = M.recharge_metrics_from_grain(self.grain.increments(rid))
         if self.store is not None:
             self.store.merge(
                 recharge_hash_entries(metrics["daily_overview"], metrics["minute_trend"], self.key_prefix), rid,
@@ -203,8 +202,7 @@ class ShopOrderJob(_DeltaJob):
         finally:
             parsed.unpersist()
         if self.store is not None:
-            delta = self.spark.read.parquet(f"{self.grain.entries_path}/run={rid}")
-            m = M.order_metrics_from_grain(delta)
+            m = M.order_metrics_from_grain(self.grain.increments(rid))
             self.store.merge(
                 order_hash_entries(m["daily_revenue"], m["category_count"], m["region_revenue"], self.key_prefix), rid,
                 one_per_key=True,
@@ -237,8 +235,7 @@ class TopupMonitor(_DeltaJob):
         finally:
             parsed.unpersist()
         if self.store is not None:
-            delta = self.spark.read.parquet(f"{self.grain.entries_path}/run={rid}")
-            m = M.topup_metrics_from_grain(delta)
+            m = M.topup_metrics_from_grain(self.grain.increments(rid))
             entries = topup_day_entries(m["daily_total"], self.key_prefix).unionByName(
                 topup_month_entries(m["monthly_average"], self.key_prefix)
             )

@@ -67,11 +67,18 @@ class LatestTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self._schema = None
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self._schema).parquet(*paths)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-            f"{self.path}/run={run_id(batch_id)}"
-        )
+        out = rows.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
+        if self._schema is None:
+            self._schema = out.schema
+        out.write.mode("overwrite").parquet(f"{self.path}/run={run_id(batch_id)}")
 
     def _snapshot(self) -> tuple[str | None, int]:
         folder = f"{self.path}/snapshot"
@@ -91,7 +98,7 @@ class LatestTable:
         paths = ([snapshot] if snapshot else []) + self._batches(upto)
         if not paths:
             return None
-        df = self.spark.read.parquet(*paths)
+        df = self._read(paths)
         values = [c for c in df.columns if c not in self.keys and c != "_batch"]
         newest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v"))
         cols = [*values, "_batch"] if with_batch else values
@@ -112,7 +119,7 @@ class LatestTable:
         folders = committed_folders(self.spark, self.path)
         if not folders:
             return None
-        return self.spark.read.parquet(folders[-1]).drop("_batch")
+        return self._read([folders[-1]]).drop("_batch")
 
 
 class BatchLog:
@@ -121,17 +128,21 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._schema = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-            f"{self.path}/run={run_id(batch_id)}"
-        )
+        out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        if self._schema is None:
+            self._schema = out.schema
+        out.write.mode("overwrite").parquet(f"{self.path}/run={run_id(batch_id)}")
 
     def read(self) -> DataFrame | None:
         folders = committed_folders(self.spark, self.path)
         if not folders:
             return None
-        return self.spark.read.parquet(*folders)
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(folders[0]).schema
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
 
 def start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
