@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+
 
 from txnpulse.sinks.kv_store import KeyValueStore, month_hashes_with_mean, topup_month_entries
 from txnpulse.sinks.ledger import Ledger
