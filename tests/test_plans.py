@@ -51,3 +51,23 @@ def test_no_python_on_the_row_path(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(batch.partition_offset_audit(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<topic:string,topic_partition:int,record_offset:bigint>" in text
+
+
+def test_broadcast_needs_a_checked_size(spark):
+    from txnpulse.config import broadcast_if_small
+
+    small = spark.range(100).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(5000).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_rows = facts.join(broadcast_if_small(small, max_rows=500), "k")
+        too_many_rows = facts.join(broadcast_if_small(big, max_rows=500), "k")
+        too_many_bytes = facts.join(broadcast_if_small(small, max_rows=500, max_bytes=10), "k")
+        assert "BroadcastHashJoin" in plan(by_rows)
+        assert "BroadcastHashJoin" not in plan(too_many_rows)
+        assert "BroadcastHashJoin" not in plan(too_many_bytes)
+        assert by_rows.count() == 100 and too_many_rows.count() == 1000 and too_many_bytes.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 # wall-clock time, so the jobs parse and format in UTC.
 JOB_TIME_ZONE = "UTC"
 
-# Dimensions above this many rows are joined with a shuffle instead of being
-# broadcast to every task.
+# Dimensions above this many rows, or this many bytes once cached, are joined
+# with a shuffle instead of being broadcast to every task.
 DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
+DEFAULT_BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -80,16 +81,22 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+def cached_size_in_bytes(df: DataFrame) -> int:
+    """Size Spark reports for a DataFrame's plan; exact for a materialized cache."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after checking its size.
 
-    The dimension is cached and counted once; the broadcast then reads the
-    cache.  A dimension over the limit is returned unmarked, so Spark plans
-    a shuffle join and AQE can still split skewed partitions.
+    The dimension is cached and counted once, which also gives its exact
+    in-memory size; the broadcast then reads the cache.  A dimension over
+    either limit is returned unmarked, so Spark plans a shuffle join and AQE
+    can still split skewed partitions.
     """
     cached = df.cache()
-    if cached.count() <= max_rows:
+    if cached.count() <= max_rows and cached_size_in_bytes(cached) <= max_bytes:
         return F.broadcast(cached)
     return cached
-
-
