@@ -10,7 +10,7 @@ from txnpulse.operators.recharge import decode_recharge, enrich_province, rechar
 from txnpulse.operators.topup import decode_topup
 from txnpulse.schemas import HOUR_MONEY_SCHEMA, STORE_SCHEMA
 from txnpulse.sources.dictionaries import Loaded, load_ip_ranges, load_province_dictionary, read_lines
-from txnpulse.sources.feeds import read_feed
+from txnpulse.sources.feeds import read_feed, spread
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,6 +22,12 @@ def feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_feed(spark, table_path(folder, name))
 
 
+def decoding_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A feed about to be decoded: spread over the cores if the scan is
+    narrower than the cluster (see ``sources.feeds.spread``)."""
+    return spread(feed(spark, folder, name))
+
+
 def provinces(spark: SparkSession, folder: str) -> Loaded:
     return load_province_dictionary(read_lines(spark, table_path(folder, "province_lines")))
 
@@ -40,16 +46,16 @@ def hour_money_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def recharge_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid recharge facts with their province names."""
-    kept = recharge_filter(feed(spark, folder, "recharge_feed"))
+    kept = recharge_filter(decoding_feed(spark, folder, "recharge_feed"))
     return enrich_province(decode_recharge(kept).facts, provinces(spark, folder).table)
 
 
 def topup_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_topup(feed(spark, folder, "topup_feed")).facts
+    return decode_topup(decoding_feed(spark, folder, "topup_feed")).facts
 
 
 def order_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_orders(feed(spark, folder, "order_feed")).facts
+    return decode_orders(decoding_feed(spark, folder, "order_feed")).facts
 
 
 def located_orders(spark: SparkSession, folder: str) -> DataFrame:
