@@ -210,3 +210,20 @@ def test_ipv4_octets_allow_leading_zeros(spark):
                                "ip string")
     got = [r[0] for r in df.select(ipv4_to_number(F.col("ip"))).collect()]
     assert got == [167772161, None, None, None]
+
+
+def test_rollup_check_reports_disagreeing_groups(spark):
+    # Made-up facts: the second row's day contradicts its minute, so the
+    # minute totals rolled up per day cannot match the day totals.
+    rows = [
+        ("North", "20240101", "2024010109", "202401010959", True, Decimal("1.00")),
+        ("North", "20240102", "2024010109", "202401010959", False, Decimal("0.00")),
+        ("", "20240101", "2024010110", "202401011000", True, Decimal("2.50")),
+    ]
+    facts = spark.createDataFrame(
+        rows, "province string, day string, hour string, minute string, success boolean, fee decimal(18,2)"
+    )
+    got = {r.check_name: r.violations for r in M.rollup_checks(facts).collect()}
+    assert got["minute_to_day"] == 2
+    assert got["province_minute_to_hour"] == 0 and got["province_hour_to_hour"] == 0
+    assert got["failures_plus_volume"] == 0
