@@ -87,6 +87,18 @@ def cached_size_in_bytes(df: DataFrame) -> int:
     return int(size if isinstance(size, int) else size.toString())
 
 
+def committed_runs(spark: SparkSession, folder: str) -> list[str]:
+    """Folders ``<folder>/run=*`` whose write committed (holding ``_SUCCESS``),
+    sorted by name, found with one glob rather than one call per folder."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/run=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if found is None:
+        return []
+    return sorted(f"{folder.rstrip('/')}/{st.getPath().getParent().getName()}" for st in found)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT,
                        max_bytes: int = DEFAULT_BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after checking its size.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnpulse.config import list_children, path_exists
+from txnpulse.config import committed_runs, list_children, path_exists
 
 _RUN_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
@@ -48,11 +48,7 @@ class Ledger:
         return f"{self.path}/entries"
 
     def _committed(self, folder: str) -> list[str]:
-        return [
-            f"{folder}/{name}"
-            for name in sorted(list_children(self.spark, folder))
-            if name.startswith("run=") and path_exists(self.spark, f"{folder}/{name}/_SUCCESS")
-        ]
+        return committed_runs(self.spark, folder)
 
     def apply(self, increments: DataFrame, run_id: str) -> None:
         """Record one run's increments; re-applying the same run id is a no-op

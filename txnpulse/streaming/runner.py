@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnpulse.config import list_children, path_exists
+from txnpulse.config import committed_runs, list_children, path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,11 +48,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def committed_folders(spark: SparkSession, folder: str) -> list[str]:
-    return [
-        f"{folder}/{name}"
-        for name in sorted(list_children(spark, folder))
-        if name.startswith("run=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")
-    ]
+    return committed_runs(spark, folder)
 
 
 class LatestTable:
