@@ -55,7 +55,7 @@ def _ranked(line: Column, rarity: str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where("words <> ''")
+    return docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where("words <> ''")
 
 
 def _parity(words: Column) -> Column:
@@ -151,7 +151,8 @@ def _before() -> Column:
 def remove_repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
     """Docs with the repeated lines taken out of ``text``, and their numbers in ``removed_lines``.
 
-    Null and empty texts stay as they are, and so does a line without words;
+    Null and empty texts stay as they are, and so do lines without words and
+    rows without a doc_id;
     a text that loses all its lines becomes empty.  Rows that repeat a doc_id
     lose the same line numbers.  A column of docs named ``removed_lines`` is
     replaced.

@@ -6,6 +6,7 @@ import base64
 import os
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import normalize
 
 import numpy as np
 
@@ -48,11 +49,13 @@ class SpacedEncoder:
 
         White space and punctuation always end a letter run, so a letter run
         with a tail of punctuation has the ids of the run and of the tail.
+        Letters that normalise to a letter and a mark don't count: the mark
+        joins the tail.
         """
         tailed = []
         for word in words:
             run = word.rstrip(TAIL)
-            if run != word and run.isalpha():
+            if run != word and normalize("NFC", run).lower().isalpha():
                 tailed.append((word, run, word[len(run):]))
         whole = words.difference(word for word, _, _ in tailed)
         whole.update(part for _, run, tail in tailed for part in (run, tail) if part not in self.known)
