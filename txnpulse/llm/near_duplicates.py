@@ -4,7 +4,8 @@ Texts with equal shingle sets form a class, and one text of each class goes on.
 Its signature holds the minima of many universal hashes; signatures that agree
 in a whole band share a bucket.  In each bucket all texts are first compared
 with the smallest id, which joins groups of copies without pairing their
-members.  What is left apart is then compared across the groups found.
+members.  What is left apart is then compared across the groups found, where
+the parity bits of two sets show that they may differ in few enough shingles.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SIGNATURE_SLACK = 0.14
 
 ID_BUCKETS = 1 << 20
 
+PARITY_LONGS = 16
+"""Each set has so many times 64 bits, each telling whether an odd number of its shingles falls on it."""
+
 _rng = np.random.default_rng(4_211)
 _FACTORS = (_rng.integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))
 _TERMS = _rng.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32)
@@ -73,8 +77,24 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(out.T)
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Parity bits of each set, one row of longs for each.
+
+    A shingle that only one of two sets holds changes one bit, so the sets
+    differ in at least as many shingles as their parities in bits.
+    """
+    width = 64 * PARITY_LONGS
+    hits = np.zeros((len(bounds) - 1) * width, dtype=np.uint8)
+    np.add.at(hits, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * width + (hashes % np.uint64(width)).astype(np.int64), np.uint8(1))
+    return np.packbits(hits & 1).view(np.int64).reshape(-1, PARITY_LONGS)
+
+
+def _list_column(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel().view(np.int64)))
+
+
 def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, and for non-empty sets a ``digest``, the ``signature`` and its ``bands``."""
+    """``doc_id``, ``n_shingles``, and for non-empty sets a ``digest``, the ``signature``, its ``bands`` and the ``parity``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,12 +106,23 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
                 for row in range(BAND_ROWS):
                     keys = mix(keys + found[:, row::BAND_ROWS])
                 digests = [hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest() if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, stop - first), pa.array(count, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array([None if e else s.tobytes() for e, s in zip(empty, found)], pa.binary()), lists], names=["doc_id", "n_shingles", "digest", "signature", "bands"])
+                     pa.array([None if e else s.tobytes() for e, s in zip(empty, found)], pa.binary()), _list_column(keys), _list_column(parities(hashes, bounds))],
+                    names=["doc_id", "n_shingles", "digest", "signature", "bands", "parity"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>, parity array<long>")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>")
+
+def _in_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of df whose doc_id is in pairs, and few others.
+
+    They are chosen by a bucket of the id, of which there are a fixed number,
+    so the list sent to every task is bounded however many pairs there are.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BUCKETS)).cast("int")
+    wanted = pairs.select(bucket("a").alias("bucket")).union(pairs.select(bucket("b"))).distinct()
+    return df.withColumn("bucket", bucket("doc_id")).join(F.broadcast(wanted), "bucket", "left_semi").drop("bucket")
 
 
 def _like_signatures(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -103,21 +134,14 @@ def _like_signatures(pairs: DataFrame, texts: DataFrame, least: float) -> DataFr
             like = pa.array((one == other).mean(axis=1) >= least) if batch.num_rows else pa.array([], pa.bool_())
             yield batch.select(["a", "b"]).filter(like)
 
-    signed = texts.select("doc_id", "signature")
+    signed = _in_pairs(texts.select("doc_id", "signature"), pairs)
     both = pairs.join(signed.toDF("a", "of_a"), "a").join(signed.toDF("b", "of_b"), "b")
     return both.mapInArrow(compare, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough.
-
-    Only texts in pairs are read again.  They are chosen by a bucket of their
-    id, of which there are a fixed number, so the list sent to every task is
-    bounded however many pairs there are.
-    """
-    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BUCKETS)).cast("int")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket("id").alias("bucket")).distinct()
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("bucket", bucket("doc_id")).join(F.broadcast(wanted), "bucket", "left_semi")
+    """Pairs whose full shingle sets are similar enough.  Only texts in pairs are read again."""
+    chosen = _in_pairs(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pairs)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +160,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 like.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(like, pa.bool_()))
 
-    known = written(chosen.drop("bucket").mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    known = written(chosen.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
     both = pairs.join(known.toDF("a", "of_a"), "a").join(known.toDF("b", "of_b"), "b")
     return both.mapInArrow(compare, "a long, b long")
 
@@ -159,11 +183,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
     bands = in_bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     buckets = written(in_bands.join(bands, "band"), "bands")
-    sizes_fit = lambda x, y: (F.col(x) * 100 >= F.col(y) * percent) & (F.col(y) * 100 >= F.col(x) * percent)
     least = percent / 100 - SIGNATURE_SLACK
 
     def links(pairs: DataFrame) -> DataFrame:
-        like = written(_like_signatures(pairs.distinct(), texts, least), "like-signatures")
+        like = written(_like_signatures(written(pairs.distinct(), "text-pairs"), texts, least), "like-signatures")
         return _confirmed(like, docs, shingle_words, percent)
 
     first_links = written(links(buckets.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))), "text-links")
@@ -171,10 +194,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
     grouped = buckets.where("n > 2").join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = grouped.where("doc_id <> first").join(mixed, "band").select("band", "doc_id", "n_shingles", "component")
-    other = apart.toDF("band", "b", "n_b", "component_b")
-    across = apart.toDF("band", "a", "n_a", "component_a").join(other, "band").where((F.col("component_a") < F.col("component_b")) & sizes_fit("n_a", "n_b"))
-    more_links = links(across.select("a", "b"))
+    apart = written(grouped.where("doc_id <> first").join(mixed, "band").select("band", "doc_id", "n_shingles", "component"), "texts-apart")
+    parity = _in_pairs(texts.select("doc_id", "parity"), apart.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")))
+    apart = written(apart.join(parity, "doc_id"), "texts-apart")
+    one, other = (apart.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component", "parity"))) for side in "ab")
+    unlike = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_LONGS))
+    few = unlike * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+    across = one.join(other, "band").where((F.col("component_a") < F.col("component_b")) & few).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    more_links = links(across)
     groups = components(first_links.union(more_links))
 
     of_class = classes.join(groups.toDF("class_id", "component_id"), "class_id", "left")
