@@ -227,3 +227,38 @@ def test_rollup_check_reports_disagreeing_groups(spark):
     assert got["minute_to_day"] == 2
     assert got["province_minute_to_hour"] == 0 and got["province_hour_to_hour"] == 0
     assert got["failures_plus_volume"] == 0
+
+
+def test_json_numbers_keep_their_digits_and_only_whole_objects_count(spark):
+    # Made-up messages, some deliberately malformed.
+    def topup(money):
+        return '{"openid":"say \\"7, 8\\" ","phoneNum":1.10,"money":' + money + ',"date":"2024-01-01T09:04:04.097Z","lat":-1.5e0,"log":[1, 2]}'
+
+    good = topup("5")
+    values = [topup("12345678.90"), topup("0.0005"), topup("1.00499999999999"), topup("-2.005"), topup("1e2"), topup("NaN"), topup("01"),
+              good + " trailing", good + good, good + "] x", good + "," + good, good + ', "b": 1', f"[{good}]", "5", '"text"', "", " ", None, "null", f" {good}\n",
+              topup('"7\\n"'), topup('"' + "\\n\\u00e9" * 20_000 + '"')]
+    decoded = decode_topup(feed(spark, values))
+    facts = {r.record_offset: r for r in decoded.facts.collect()}
+    assert {n: r.amount for n, r in facts.items()} == {
+        0: Decimal("12345678.90"), 1: Decimal("0.00"), 2: Decimal("1.00"), 3: Decimal("-2.01"), 19: Decimal("5.00")}
+    assert (facts[0].phone, facts[0].open_id, facts[0].lat) == ("1.10", 'say "7, 8" ', -1.5)
+    rejects = {r.record_offset: r.reject_reason for r in decoded.rejects.collect()}
+    assert {n for n, reason in rejects.items() if reason == "bad_money"} == {4, 20, 21}
+    assert {n for n, reason in rejects.items() if reason == "not_json"} == {5, 6, *range(7, 19)}
+
+
+def test_line_breaks_end_no_number(spark):
+    lines = ["202401010959 1.2.3.4 food tea 1.00499999999999", "202401010959 1.2.3.4 food tea 5\n", "202401010959 1.2.3.4\n food tea 5"]
+    decoded = decode_orders(feed(spark, lines))
+    assert [r.amount for r in decoded.facts.orderBy("record_offset").collect()] == [Decimal("1.00"), Decimal("5.00")]
+    ranges = load_ip_ranges(spark.createDataFrame([("1.0.0.0|1.255.255.255|16777216|33554431|A|B|North|C|D|1|2",)], "line string")).table
+    assert [r.region for r in geolocate(decoded.facts, ranges).orderBy("record_offset").collect()] == ["North", None]
+
+
+def test_reconcile_shows_a_doubled_order(spark):
+    orders = decode_orders(feed(spark, ["202401010959 1.2.3.4 food tea 5"])).facts
+    located = orders.withColumn("region", F.lit("North"))
+    (right,) = M.revenue_reconcile(M.order_daily_revenue(orders), M.order_region_revenue(located)).collect()
+    (doubled,) = M.revenue_reconcile(M.order_daily_revenue(orders), M.order_region_revenue(located.union(located))).collect()
+    assert right.matched and not doubled.matched

@@ -52,7 +52,7 @@ def test_month_mean_is_cumulative(spark, scratch):
     dump = spark.createDataFrame(
         [("phone:monthmoney:1:2024-01", "money", "30"), ("phone:monthmoney:1:2024-01", "count", "2"),
          ("phone:monthmoney:1:2024-01", "avg", "15.0"), ("phone:monthmoney:2:2024-01", "money", "150"),
-         ("phone:monthmoney:2:2024-01", "count", "4"), ("phone:monthmoney:2:2024-01", "avg", "50.0")],
+         ("phone:monthmoney:2:2024-01", "count", "4"), ("phone:monthmoney:2:2024-01", "avg", "33.333333")],
         "store_key string, field string, value string",
     )
     store = KeyValueStore(spark, scratch, dump)
@@ -62,12 +62,12 @@ def test_month_mean_is_cumulative(spark, scratch):
     assert got[("phone:monthmoney:1:2024-01", "money")] == 90.0
     assert got[("phone:monthmoney:1:2024-01", "count")] == 3.0
     assert got[("phone:monthmoney:1:2024-01", "avg")] == 30.0
-    assert got[("phone:monthmoney:2:2024-01", "avg")] == 50.0
+    assert got[("phone:monthmoney:2:2024-01", "avg")] == 33.333333
 
 
 def test_hour_money_upsert(spark, scratch):
     stored = spark.createDataFrame(
-        [("2024010100", 1.5, 1), ("2024010100", 2.25, 2), ("2024010101", 4.0, 1)],
+        [("2024010100", 1.5, 1), ("2024010100", 2.25, 2), ("2024010101", 1.237, 1)],
         "ch_time string, chargefee double, charge_count long",
     )
     table = HourMoneyTable(spark, scratch, stored)
@@ -76,7 +76,7 @@ def test_hour_money_upsert(spark, scratch):
     table.upsert(run, "r")
     table.upsert(run, "r")
     got = {r.ch_time: (r.chargefee, r.charge_count) for r in table.rows().collect()}
-    assert got == {"2024010100": (4.0, 4), "2024010101": (4.0, 1), "2024010102": (5.0, 2)}
+    assert got == {"2024010100": (4.0, 4), "2024010101": (1.237, 1), "2024010102": (5.0, 2)}
 
 
 def test_upsert_statement_keeps_values_out_of_text():

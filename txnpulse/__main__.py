@@ -58,21 +58,17 @@ def main(argv=None) -> None:
         publish_log_file(spark, args.log, args.topic, folder=work, bootstrap_servers=args.bootstrap)
         return
     stream = _stream(spark, args)
-    spread = not args.bootstrap
     if args.job == "recharge-monitor":
         job = RechargeMonitor(spark, work, I.provinces(spark, args.tables).table,
                               store_dump=I.store_dump(spark, args.tables),
                               hour_money=I.hour_money_table(spark, args.tables), key_prefix=args.key_prefix)
-        job.spread_input = spread
         query = job.start(stream, trigger)
     elif args.job == "topup-monitor":
         job = TopupMonitor(spark, work, store_dump=I.store_dump(spark, args.tables), key_prefix=args.key_prefix)
-        job.spread_input = spread
         query = job.start(stream, trigger)
     elif args.job == "shop-orders":
         job = ShopOrderJob(spark, work, I.ip_ranges(spark, args.tables).table,
                            store_dump=I.store_dump(spark, args.tables), key_prefix=args.key_prefix)
-        job.spread_input = spread
         query = job.start(stream, trigger)
     elif args.job == "word-count":
         query = RunningTotals(spark, work, ["token"], "complete", show_rows=10).start(token_count(stream), trigger)

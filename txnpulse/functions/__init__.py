@@ -5,7 +5,7 @@ from txnpulse.functions.parsing import (
     ipv4_to_number,
     is_plain_decimal,
     iso_instant,
-    json_fields,
+    json_object,
     line_tokens,
     money_cents,
     finite_double,
@@ -16,7 +16,7 @@ __all__ = [
     "ipv4_to_number",
     "is_plain_decimal",
     "iso_instant",
-    "json_fields",
+    "json_object",
     "line_tokens",
     "money_cents",
     "finite_double",

@@ -10,16 +10,16 @@ from pyspark.sql import types as T
 from txnpulse.schemas import MONEY
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # An ISO-8601 instant: date, 'T', time with an optional fraction, and a zone
 # of 'Z' or +HH:mm / -HH:mm.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Four dot-separated groups of digits.
-IPV4_PATTERN = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+IPV4_PATTERN = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
-TWELVE_DIGITS = r"^[0-9]{12}$"
+TWELVE_DIGITS = r"^[0-9]{12}\z"
 
 
 def is_plain_decimal(text: Column) -> Column:
@@ -31,10 +31,13 @@ def money_cents(text: Column) -> Column:
     """Plain decimal text rounded half up to cents, as DECIMAL(18,2).
 
     Null when the text is not a plain decimal or the amount does not fit.
+    Rounding half up to cents depends on no digit after the third decimal, so
+    the others are cut off and the amount is rounded once.
     """
+    to_third = F.regexp_extract(text, r"^[+-]?[0-9]+(?:\.[0-9]{1,3})?", 0)
     return F.when(
         is_plain_decimal(text),
-        F.round(text.try_cast(T.DecimalType(38, 10)), 2).try_cast(MONEY),
+        F.round(to_third.try_cast(T.DecimalType(38, 3)), 2).try_cast(MONEY),
     )
 
 
@@ -62,7 +65,7 @@ def iso_instant(text: Column) -> Column:
 
 
 # A decimal or scientific number, such as 32.19, -7, .5 or 1e-3.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def finite_double(text: Column) -> Column:
@@ -83,7 +86,7 @@ def ipv4_to_number(ip: Column) -> Column:
     # Leading zeros are dropped first, so any number of them is allowed;
     # more than three significant digits can never be 0 to 255.
     octets = [
-        F.regexp_extract(F.get(parts, i), r"^0*([0-9]{1,3})$", 1).try_cast(T.LongType()) for i in range(4)
+        F.regexp_extract(F.get(parts, i), r"^0*([0-9]{1,3})\z", 1).try_cast(T.LongType()) for i in range(4)
     ]
     all_in_range = octets[0] <= 255
     for o in octets[1:]:
@@ -108,18 +111,40 @@ def line_tokens(text: Column) -> Column:
     )
 
 
-def json_fields(text: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object once into the given all-text fields.
+# A JSON number outside strings, after everything from the last number on.
+# Possessive quantifiers keep the match linear and free of recursion.
+UNQUOTED_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])"
+)
 
-    Strict JSON: single quotes are refused.  Text that is no JSON object puts
-    itself into ``_corrupt_record``; empty text gives a null struct.
+
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """A JSON object's fields as text, in an array of one element to explode.
+
+    The element is null unless the text is exactly one object in strict JSON:
+    no single quotes, no ``NaN``, nothing before or after it.  Numbers are
+    quoted before parsing, so they keep the digits they are written with.
+    The object is parsed as the only element of a list inside a larger object,
+    which leaves no place for text behind it.
     """
-    return F.from_json(
-        text,
-        schema,
+    whole = T.StructType(
+        [
+            T.StructField("value", T.ArrayType(schema)),
+            T.StructField("complete", T.StringType()),
+            T.StructField("_corrupt_record", T.StringType()),
+        ]
+    )
+    quoted = F.regexp_replace(F.concat(text, F.lit(" ")), UNQUOTED_NUMBER, '$1"$2"')
+    parsed = F.from_json(
+        F.concat(F.lit('{"value":['), quoted, F.lit('],"complete":"yes"}')),
+        whole,
         {
             "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": "_corrupt_record",
             "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
         },
     )
+    one = lambda p: p["_corrupt_record"].isNull() & p["complete"].isNotNull() & (F.size(p["value"]) == 1)
+    return F.transform(F.array(parsed), lambda p: F.when(one(p), F.get(p["value"], F.lit(0))))

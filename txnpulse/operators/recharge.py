@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnpulse.config import broadcast_if_small
-from txnpulse.functions.parsing import compact_minute_instant, json_fields, money_cents
+from txnpulse.functions.parsing import compact_minute_instant, json_object, money_cents
 from txnpulse.operators.decoded import Decoded, split_parsed
 from txnpulse.schemas import MONEY, RECHARGE_JSON_SCHEMA
 
@@ -49,13 +49,11 @@ def recharge_filter(feed: DataFrame) -> DataFrame:
 def recharge_filter_strict(feed: DataFrame) -> DataFrame:
     """Messages that are JSON objects whose top-level ``serviceName`` is
     exactly the recharge service name."""
-    schema = T.StructType(
-        [T.StructField("serviceName", T.StringType()), T.StructField("_corrupt_record", T.StringType())]
-    )
-    j = json_fields(F.col("value"), schema)
+    schema = T.StructType([T.StructField("serviceName", T.StringType())])
+    j = json_object(F.col("value"), schema)
     return (
-        feed.select("*", F.explode(F.array(j)).alias("_j"))
-        .where(F.col("_j._corrupt_record").isNull() & (F.col("_j.serviceName") == F.lit(RECHARGE_SERVICE)))
+        feed.select("*", F.explode(j).alias("_j"))
+        .where(F.col("_j.serviceName") == F.lit(RECHARGE_SERVICE))
         .drop("_j")
     )
 
@@ -74,15 +72,15 @@ def parse_recharge(kept: DataFrame) -> DataFrame:
     array): later filters on its fields cannot be pushed below it, so the
     plan holds exactly one ``from_json`` per message.
     """
-    j = json_fields(F.col("value"), RECHARGE_JSON_SCHEMA)
-    parsed = kept.select("topic_partition", "record_offset", "value", F.explode(F.array(j)).alias("j"))
+    j = json_object(F.col("value"), RECHARGE_JSON_SCHEMA)
+    parsed = kept.select("topic_partition", "record_offset", "value", F.explode(j).alias("j"))
     request_id = F.col("j.requestId")
     minute = F.substring(request_id, 1, 12)
     event_time = compact_minute_instant(minute)
     success = F.col("j.bussinessRst") == F.lit(SUCCESS_CODE)
     fee = money_cents(F.trim(F.col("j.chargefee")))
     reason = (
-        F.when(F.col("j").isNull() | F.col("j._corrupt_record").isNotNull(), F.lit("not_json"))
+        F.when(F.col("j").isNull(), F.lit("not_json"))
         .when(F.col("j.bussinessRst").isNull(), F.lit("no_result"))
         .when(event_time.isNull(), F.lit("bad_request_id"))
         .when(success & fee.isNull(), F.lit("bad_fee"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnpulse.functions.parsing import finite_double, iso_instant, json_fields, money_cents
+from txnpulse.functions.parsing import finite_double, iso_instant, json_object, money_cents
 from txnpulse.operators.decoded import Decoded, split_parsed
 from txnpulse.schemas import TOPUP_JSON_SCHEMA
 
@@ -35,13 +35,13 @@ def parse_topup(feed: DataFrame) -> DataFrame:
     cents and negatives are kept; coordinates that are empty, not numeric or
     not finite become null.
     """
-    j = json_fields(F.col("value"), TOPUP_JSON_SCHEMA)
-    parsed = feed.select("topic_partition", "record_offset", "value", F.explode(F.array(j)).alias("j"))
+    j = json_object(F.col("value"), TOPUP_JSON_SCHEMA)
+    parsed = feed.select("topic_partition", "record_offset", "value", F.explode(j).alias("j"))
     phone = F.col("j.phoneNum")
     amount = money_cents(F.trim(F.col("j.money")))
     event_time = iso_instant(F.col("j.date"))
     reason = (
-        F.when(F.col("j").isNull() | F.col("j._corrupt_record").isNotNull(), F.lit("not_json"))
+        F.when(F.col("j").isNull(), F.lit("not_json"))
         .when(phone.isNull() | (phone == F.lit("")), F.lit("no_phone"))
         .when(amount.isNull(), F.lit("bad_money"))
         .when(event_time.isNull(), F.lit("bad_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnpulse.config import shared_root
 
 from txnpulse.operators import metrics as M
-from txnpulse.operators.orders import decode_orders, normalize_order_times
+from txnpulse.operators.orders import decode_orders, geolocate, normalize_order_times
 from txnpulse.operators.recharge import (
     decode_recharge,
     enrich_province,
@@ -48,19 +48,19 @@ def recharge_filter_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def recharge_filter_strict_query(spark: SparkSession, folder: str) -> DataFrame:
     """Recharge notifications whose JSON service name field matches exactly."""
-    return recharge_filter_strict(I.decoding_feed(spark, folder, "recharge_feed")).select(
+    return recharge_filter_strict(I.feed(spark, folder, "recharge_feed")).select(
         "topic_partition", "record_offset", "value"
     )
 
 
 def recharge_decode_query(spark: SparkSession, folder: str) -> DataFrame:
     """Typed recharge facts of the kept messages."""
-    return decode_recharge(recharge_filter(I.decoding_feed(spark, folder, "recharge_feed"))).facts
+    return decode_recharge(recharge_filter(I.feed(spark, folder, "recharge_feed"))).facts
 
 
 def recharge_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
     """Kept recharge messages that cannot be decoded, with the reason."""
-    return decode_recharge(recharge_filter(I.decoding_feed(spark, folder, "recharge_feed"))).rejects
+    return decode_recharge(recharge_filter(I.feed(spark, folder, "recharge_feed"))).rejects
 
 
 def province_dict_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def province_dict_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_enrich_query(spark: SparkSession, folder: str) -> DataFrame:
     """Recharge facts with the province name attached."""
-    kept = recharge_filter(I.decoding_feed(spark, folder, "recharge_feed"))
+    kept = recharge_filter(I.feed(spark, folder, "recharge_feed"))
     facts = enrich_province(decode_recharge(kept).facts, I.provinces(spark, folder).table)
     return facts.select(
         "topic_partition", "record_offset", "province_code", "province", "success", "fee", "day", "hour", "minute"
@@ -142,11 +142,11 @@ def recharge_rollup_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topup_decode_query(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_topup(I.decoding_feed(spark, folder, "topup_feed")).facts
+    return decode_topup(I.feed(spark, folder, "topup_feed")).facts
 
 
 def topup_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_topup(I.decoding_feed(spark, folder, "topup_feed")).rejects
+    return decode_topup(I.feed(spark, folder, "topup_feed")).rejects
 
 
 def topup_daily_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,11 +166,11 @@ def topup_monthly_average_cyclic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_decode_query(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_orders(I.decoding_feed(spark, folder, "order_feed")).facts
+    return decode_orders(I.feed(spark, folder, "order_feed")).facts
 
 
 def order_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_orders(I.decoding_feed(spark, folder, "order_feed")).rejects
+    return decode_orders(I.feed(spark, folder, "order_feed")).rejects
 
 
 def order_time_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,12 +204,15 @@ def order_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_revenue_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    located = I.located_orders(spark, folder)
-    return M.revenue_reconcile(M.order_daily_revenue(located), M.order_region_revenue(located))
+    """Revenue by day, from orders before the region lookup, against revenue by
+    region after it: they differ if the lookup loses or doubles an order."""
+    facts = I.order_facts(spark, folder)
+    located = geolocate(facts, I.ip_ranges(spark, folder).table)
+    return M.revenue_reconcile(M.order_daily_revenue(facts), M.order_region_revenue(located))
 
 
 def token_count(spark: SparkSession, folder: str) -> DataFrame:
-    return M.token_count(I.decoding_feed(spark, folder, "text_feed"))
+    return M.token_count(I.feed(spark, folder, "text_feed"))
 
 
 def partition_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,9 +238,9 @@ def feed_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     from txnpulse.operators.topup import parse_topup
 
     parsed = [
-        ("recharge_feed", parse_recharge(recharge_filter(I.decoding_feed(spark, folder, "recharge_feed")))),
-        ("topup_feed", parse_topup(I.decoding_feed(spark, folder, "topup_feed"))),
-        ("order_feed", parse_orders(I.decoding_feed(spark, folder, "order_feed"))),
+        ("recharge_feed", parse_recharge(recharge_filter(I.feed(spark, folder, "recharge_feed")))),
+        ("topup_feed", parse_topup(I.feed(spark, folder, "topup_feed"))),
+        ("order_feed", parse_orders(I.feed(spark, folder, "order_feed"))),
     ]
     tagged = None
     for name, df in parsed:

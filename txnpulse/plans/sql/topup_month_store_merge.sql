@@ -1,15 +1,15 @@
 -- with: topup_common
 WITH stored AS (
-  SELECT store_key, field, TRY_CAST(value AS DECIMAL(38,2)) AS value FROM store_hashes
+  SELECT store_key, field, TRY_CAST(value AS DECIMAL(38,18)) AS value FROM store_hashes
   WHERE starts_with(store_key, 'phone:monthmoney:')
 ), monthly AS (
   SELECT phone, strftime(event_time, '%Y-%m') AS month, sum(amount) AS money, count(*) AS topups
   FROM topup_facts GROUP BY 1, 2
 ), run AS (
   SELECT 'phone:monthmoney:' || phone || ':' || month AS store_key, 'money' AS field,
-         CAST(money AS DECIMAL(38,2)) AS value FROM monthly
+         CAST(money AS DECIMAL(38,18)) AS value FROM monthly
   UNION ALL
-  SELECT 'phone:monthmoney:' || phone || ':' || month, 'count', CAST(topups AS DECIMAL(38,2)) FROM monthly
+  SELECT 'phone:monthmoney:' || phone || ':' || month, 'count', CAST(topups AS DECIMAL(38,18)) FROM monthly
 ), touched AS (
   SELECT DISTINCT store_key FROM run
 ), merged AS (

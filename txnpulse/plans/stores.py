@@ -33,6 +33,10 @@ def _store(spark: SparkSession, folder: str, work: str | None, name: str) -> Key
     return KeyValueStore(spark, work or new_run_folder(spark, name), I.store_dump(spark, folder))
 
 
+def _in_cents(content: DataFrame) -> DataFrame:
+    return content.withColumn("value", F.col("value").cast("decimal(38,2)"))
+
+
 def merge_recharge_totals(spark: SparkSession, folder: str, key_prefix: str = "", run_id: str = "run",
                           work: str | None = None) -> KeyValueStore:
     m = M.recharge_metrics_from_grain(M.recharge_grain(I.recharge_facts(spark, folder)))
@@ -44,7 +48,7 @@ def merge_recharge_totals(spark: SparkSession, folder: str, key_prefix: str = ""
 def recharge_store_merge(spark: SparkSession, folder: str, key_prefix: str = "") -> DataFrame:
     """Day and minute recharge hashes after adding this run's totals."""
     store = merge_recharge_totals(spark, folder, key_prefix)
-    return with_prefixes(store.content(), [f"{key_prefix}order:dayall:", f"{key_prefix}order:minall:"])
+    return _in_cents(with_prefixes(store.content(), [f"{key_prefix}order:dayall:", f"{key_prefix}order:minall:"]))
 
 
 def merge_order_totals(spark: SparkSession, folder: str, key_prefix: str = "", run_id: str = "run",
@@ -58,8 +62,8 @@ def merge_order_totals(spark: SparkSession, folder: str, key_prefix: str = "", r
 def order_store_merge(spark: SparkSession, folder: str, key_prefix: str = "") -> DataFrame:
     """Shop day, category and region hashes after adding this run's totals."""
     store = merge_order_totals(spark, folder, key_prefix)
-    return with_prefixes(
-        store.content(), [f"{key_prefix}order:day:", f"{key_prefix}order:fac:", f"{key_prefix}order:local:"]
+    return _in_cents(
+        with_prefixes(store.content(), [f"{key_prefix}order:day:", f"{key_prefix}order:fac:", f"{key_prefix}order:local:"])
     )
 
 
@@ -75,7 +79,7 @@ def topup_day_store_merge(spark: SparkSession, folder: str, key_prefix: str = ""
     """Calendar-day top-up scalars after adding this run's money."""
     store = merge_topup_days(spark, folder, key_prefix)
     pattern = "^" + re.escape(key_prefix) + r"phone:daymoney:[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-    return store.content().where(F.col("store_key").rlike(pattern) & F.col("field").isNull())
+    return _in_cents(store.content().where(F.col("store_key").rlike(pattern) & F.col("field").isNull()))
 
 
 def merge_topup_months(spark: SparkSession, folder: str, key_prefix: str = "", run_id: str = "run",

@@ -44,7 +44,6 @@ RECHARGE_JSON_SCHEMA = T.StructType(
         T.StructField("chargefee", T.StringType()),
         T.StructField("requestId", T.StringType()),
         T.StructField("provinceCode", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
@@ -57,10 +56,10 @@ TOPUP_JSON_SCHEMA = T.StructType(
         T.StructField("date", T.StringType()),
         T.StructField("lat", T.StringType()),
         T.StructField("log", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
 MONEY = T.DecimalType(18, 2)
 MONEY_TOTAL = T.DecimalType(28, 2)
-STORE_VALUE = T.DecimalType(38, 2)
+# Wide enough for cents and for the full digits of stored means.
+STORE_VALUE = T.DecimalType(38, 18)

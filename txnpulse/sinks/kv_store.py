@@ -166,7 +166,8 @@ def push_to_store(content: DataFrame, client_factory: Callable[[], object], batc
         pipe = client.pipeline() if hasattr(client, "pipeline") else client
         pending = 0
         for row in rows:
-            value = str(row["value"])
+            whole, _, decimals = format(row["value"], "f").partition(".")
+            value = f"{whole}.{decimals.rstrip('0'):0<2}"
             if row["field"] is None:
                 pipe.set(row["store_key"], value)
             else:

@@ -33,7 +33,7 @@ class HourMoneyTable:
         self.ledger.apply(
             hourly_volume.select(
                 F.col("hour").alias("ch_time"),
-                F.col("money").cast("decimal(38,2)").alias("chargefee"),
+                F.col("money").cast("decimal(38,18)").alias("chargefee"),
                 F.col("orders").cast("long").alias("charge_count"),
             ),
             run_id,
@@ -44,7 +44,7 @@ class HourMoneyTable:
         added together first, and absent values count as 0."""
         base = self.stored.select(
             "ch_time",
-            F.col("chargefee").cast("decimal(38,2)").alias("chargefee"),
+            F.col("chargefee").cast("decimal(38,18)").alias("chargefee"),
             F.col("charge_count").cast("long").alias("charge_count"),
         )
         totals = self.ledger.totals(base)

@@ -21,19 +21,6 @@ from txnpulse.schemas import FEED_SCHEMA
 ENVELOPE_COLUMNS = ["topic", "topic_partition", "record_offset", "record_ts", "msg_key", "value"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer partitions.
-
-    A large feed has many files and splits, so this is a no-op there.  A
-    small one (a single Parquet row group is read by one task) is spread
-    round-robin before the CPU-heavy decoding, so every core parses JSON.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A feed stored as Parquet (a file or a folder), read in full."""
     return spark.read.schema(FEED_SCHEMA).parquet(path)

@@ -28,13 +28,13 @@ from txnpulse.operators.topup import TOPUP_FACT_COLUMNS, parse_topup
 from txnpulse.operators.orders import ORDER_FACT_COLUMNS
 from txnpulse.sinks.kv_store import (
     KeyValueStore,
+    month_hashes_with_mean,
     order_hash_entries,
     recharge_hash_entries,
     topup_day_entries,
     topup_month_entries,
 )
 from txnpulse.sinks.ledger import Ledger
-from txnpulse.sources.feeds import spread
 from txnpulse.sinks.sql_table import HourMoneyTable
 from txnpulse.streaming.runner import (
     BatchHook,
@@ -65,10 +65,6 @@ class _DeltaJob:
     """
 
     compact_every = 100
-    # Spread a micro-batch over the cores when it has fewer partitions (a
-    # file source with few files).  A broker source should rather set
-    # ``min_partitions`` on the reader and turn this off.
-    spread_input = True
 
     def __init__(self, spark: SparkSession, folder: str, on_batch_written: BatchHook | None = None):
         self.spark = spark
@@ -85,7 +81,7 @@ class _DeltaJob:
         raise NotImplementedError
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(spread(batch) if self.spread_input else batch, batch_id)
+        self.process(batch, batch_id)
         if self.grain is not None and self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             self.grain.compact()
         if self.on_batch_written is not None:
@@ -241,6 +237,13 @@ class TopupMonitor(_DeltaJob):
             )
             self.store.merge(entries, rid, one_per_key=True)
 
+    def store_content(self) -> DataFrame:
+        """The store after all batches, as doubles; each phone and month that a
+        batch touched has its money, count and cumulative mean."""
+        months = month_hashes_with_mean(self.store, self.key_prefix)
+        others = self.store.content().where(~F.col("store_key").startswith(f"{self.key_prefix}phone:monthmoney:"))
+        return others.withColumn("value", F.col("value").cast("double")).unionByName(months)
+
     def totals(self) -> DataFrame:
         return M.topup_monitor_table(self.grain.totals())
 
