@@ -23,6 +23,9 @@ WORD_BUCKETS = 1 << 16
 
 LINE_BUCKETS = 1 << 20
 
+PARITY_LONGS = 4
+"""Lines that are paired are compared by so many times 64 parity bits before their words are."""
+
 HOT_SHARE, HOT_PARTS = 1000, 64
 """Lines that share a word with more than one in HOT_SHARE of all words are first compared in so many parts."""
 
@@ -31,31 +34,30 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def word_rarity(docs: DataFrame) -> tuple[str, int]:
-    """For each bucket of words, a character that grows with the power of two of its count; and the number of words."""
+def word_rarity(docs: DataFrame) -> tuple[Column, int]:
+    """For each bucket of words, the bits that its count takes; and the number of words."""
     words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(WORD_BUCKETS - 1).alias("bucket")).agg(F.count("*").alias("n")).collect()
-    powers = {row["bucket"]: row["n"].bit_length() for row in counts}
-    return "".join(chr(48 + powers.get(bucket, 0)) for bucket in range(WORD_BUCKETS)), sum(row["n"] for row in counts)
+    bits = {row["bucket"]: row["n"].bit_length() for row in counts}
+    table = ",".join(str(bits.get(bucket, 0)) for bucket in range(WORD_BUCKETS))
+    return F.split(F.lit(table), ",").cast("array<bigint>"), sum(row["n"] for row in counts)
 
 
-def _ranked(line: Column, rarity: str) -> Column:
+def _ranked(line: Column, rarity: Column) -> Column:
     """Distinct words of a line as numbers that sort from the rarest word on.
 
     The upper six bits hold the rarity, the others the word's hash.
     """
-    table = F.lit(rarity.encode())
-    hashes = F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
 
-    def number(h: Column) -> Column:
-        power = F.ascii(F.substring(table, h.bitwiseAND(WORD_BUCKETS - 1).cast("int") + 1, F.lit(1)).cast("string")) - 48
-        return F.shiftleft(power.cast("long"), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
+    def number(word: Column) -> Column:
+        h = F.xxhash64(word)
+        return F.shiftleft(F.get(rarity, h.bitwiseAND(WORD_BUCKETS - 1).cast("int")), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
 
-    return F.sort_array(F.transform(hashes, number))
+    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where("words <> ''")
+    return docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where("trim(words) <> ''")
 
 
 def _parity(words: Column) -> Column:
@@ -63,44 +65,90 @@ def _parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
-def _unlike() -> Column:
-    """Parity bits in which two lines differ."""
-    return F.bit_count(F.col("parity").bitwiseXOR(F.col("first_parity")))
+def _parities(words: Column) -> Column:
+    """Parity bits of a line, with its words dealt over several longs."""
+    part = lambda n: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(PARITY_LONGS - 1) == n)
+    return F.array(*(_parity(part(n)) for n in range(PARITY_LONGS)))
 
 
-def _may_match(percent: int) -> Column:
-    """Length, positional and parity filter for two sets that share a word at known places.
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """How many words lines of n and m words must share to be similar."""
+    return F.ceil((n + m) * percent / F.lit(100 + percent))
+
+
+def _few_differ(unlike: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether two lines may be similar if their parities differ in this many bits.
 
     Each word that only one of the sets holds changes one parity bit, so the
     sets differ in at least as many words as their parities in bits.
     """
-    n, m, i, j = (F.col(c) for c in ("size", "first_size", "place", "first_place"))
-    needed = F.ceil((n + m) * percent / F.lit(100 + percent))
+    return unlike <= n + m - 2 * _needed(n, m, percent)
+
+
+def _posted(size: Column, place: Column, settled: Column) -> Column:
+    """A line's size, a word's place in it, and whether the line needs no more partners (0 or 1), as one long."""
+    return F.shiftleft(size.cast("long"), 32) + F.shiftleft(place.cast("long"), 1) + settled
+
+
+def _may_match(percent: int) -> Column:
+    """Length, positional and parity filter for two lines that share a posted word.
+
+    A settled line is held to more words than it has.  Said so, the condition
+    needs both lines, and a join of postings with themselves shuffles them once.
+    """
+    n, m = (F.shiftright(c, 32) for c in ("posted", "first_posted"))
+    i, j = (F.shiftright(F.col(c).bitwiseAND((1 << 32) - 1), 1) for c in ("posted", "first_posted"))
     lengths = (n * 100 >= m * percent) & (m * 100 >= n * percent)
-    return lengths & (_unlike() <= n + m - 2 * needed) & (F.least(i, j) + F.least(n - i, m - j) >= needed)
+    unlike = F.bit_count(F.col("parity").bitwiseXOR(F.col("first_parity")))
+    needed = _needed(n, m, percent) + F.col("posted").bitwiseAND(1) * (n + m)
+    return lengths & _few_differ(unlike, n, m, percent) & (F.least(i, j) + F.least(n - i, m - j) >= needed)
 
 
 PAIR = ("doc_id", "line", "first_doc_id", "first_line")
 
 
-def _paired_sets(pairs: DataFrame, docs: DataFrame, rarity: str) -> DataFrame:
-    """The word sets of all lines in pairs, read again from the texts.
+def _in_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Lines that are in pairs, and few others.
 
-    The list of which to read holds buckets of lines, so its size is bounded
+    The list of which to take holds buckets of lines, so its size is bounded
     however many pairs there are.
     """
     bucket = lambda doc, line: F.pmod(F.xxhash64(doc, line), F.lit(LINE_BUCKETS)).cast("int")
     ends = pairs.select(F.explode(F.array(bucket("doc_id", "line"), bucket("first_doc_id", "first_line"))).alias("bucket")).distinct()
-    read = _lines(docs).withColumn("bucket", bucket("doc_id", "line")).join(F.broadcast(ends), "bucket", "left_semi")
-    return written(read.select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words")), "line-sets")
+    return lines.withColumn("bucket", bucket("doc_id", "line")).join(F.broadcast(ends), "bucket", "left_semi").drop("bucket")
+
+
+def _paired_sets(pairs: DataFrame, docs: DataFrame, rarity: Column) -> DataFrame:
+    """The word sets of all lines in pairs, read again from the texts."""
+    sets = _in_pairs(_lines(docs), pairs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words"))
+    return written(sets.select("*", F.size("words").alias("size"), _parities(F.col("words")).alias("parities")), "line-sets")
+
+
+def _with_both(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs with the columns of both lines, those of the earlier one named ``first_...``."""
+    return pairs.join(lines.select(*(F.col(c).alias(f"first_{c}") for c in lines.columns)), ["first_doc_id", "first_line"]).join(lines, ["doc_id", "line"])
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
+    """Lines similar to an earlier line that they are paired with.
+
+    Each line is compared with the likeliest first, and only if that fails with
+    the others.
+    """
+    sets = _paired_sets(pairs, docs, rarity)
+    unlike = sum(F.bit_count(F.col("parities")[n].bitwiseXOR(F.col("first_parities")[n])) for n in range(PARITY_LONGS))
+    briefly = _with_both(pairs, sets.drop("words")).withColumn("unlike", unlike)
+    likely = written(briefly.where(_few_differ(F.col("unlike"), F.col("size"), F.col("first_size"), percent)).select(*PAIR, "unlike"), "likely-pairs")
 
+    def confirmed(some: DataFrame) -> DataFrame:
+        both = _with_both(some.select(*PAIR), _in_pairs(sets.select("doc_id", "line", "words"), some)).withColumn("shared", F.size(F.array_intersect("words", "first_words")))
+        like = F.col("shared") * 100 >= (F.size("words") + F.size("first_words") - F.col("shared")) * percent
+        return written(both.where(like).select("doc_id", "line").distinct(), "matched-lines")
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Lines similar to an earlier line that they are paired with."""
-    both = pairs.select(*PAIR).join(sets.toDF("first_doc_id", "first_line", "first_words"), ["first_doc_id", "first_line"]).join(sets, ["doc_id", "line"])
-    both = both.withColumn("shared", F.size(F.array_intersect("words", "first_words")))
-    like = F.col("shared") * 100 >= (F.size("words") + F.size("first_words") - F.col("shared")) * percent
-    return written(both.where(like).select("doc_id", "line").distinct(), "matched-lines")
+    likeliest = likely.groupBy("doc_id", "line").agg(F.min(F.struct("unlike", "first_doc_id", "first_line")).alias("first")).select("doc_id", "line", "first.*")
+    matched = confirmed(likeliest)
+    others = likely.join(likeliest.select(*PAIR), [*PAIR], "left_anti").join(matched, ["doc_id", "line"], "left_anti")
+    return matched.union(confirmed(others))
 
 
 def repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
@@ -112,7 +160,7 @@ def repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
     Lines without words match nothing.
     """
     rarity, n_words = word_rarity(docs)
-    ranked = _lines(docs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words")).withColumn("size", F.size("words")).where("size > 0")
+    ranked = _lines(docs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words")).withColumn("size", F.size("words"))
     prefix = F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)).cast("int") + 1
     heads = written(ranked.select("doc_id", "line", F.xxhash64("words").alias("whole"), "size", _parity(F.col("words")).alias("parity"), F.slice("words", F.lit(1), prefix).alias("words")), "line-heads")
 
@@ -122,25 +170,24 @@ def repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
     copied = earliest.where("n > 1").select("whole", F.col("doc_id").alias("first_doc_id"), F.col("line").alias("first_line"))
     copies = heads.select("doc_id", "line", "whole").join(copied, "whole").where("doc_id <> first_doc_id or line <> first_line").select("doc_id", "line")
 
-    columns = ("doc_id", "line", "size", "parity", "place")
-    listed = earliest.select("doc_id", "line", "size", "parity", F.posexplode("words").alias("place", "word"))
+    columns = ("doc_id", "line", "parity", "posted")
     frequent = F.shiftrightunsigned("word", 57) >= max(1, n_words // HOT_SHARE).bit_length()
     part = F.when(frequent, F.pmod(F.xxhash64("doc_id"), F.lit(HOT_PARTS))).otherwise(F.lit(0)).cast("int")
     by_word = Window.partitionBy("word", "part").orderBy("doc_id", "line")
-    nearest = listed.withColumn("part", part).withColumn("first", F.first(F.struct(*columns)).over(by_word))
-    nearest = nearest.select(*columns, *(F.col(f"first.{c}").alias(f"first_{c}") for c in columns))
+    # The rarest word that two similar lines of one length share is among these.
+    soonest = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * 2 * percent / F.lit(100 + percent)).cast("int") + 1)
+    listed = earliest.select("doc_id", "line", "size", "parity", F.posexplode(soonest).alias("place", "word"))
+    listed = listed.select("word", part.alias("part"), "doc_id", "line", "parity", _posted(F.col("size"), F.col("place"), F.lit(0)).alias("posted"))
+    nearest = listed.withColumn("first", F.first(F.struct(*columns)).over(by_word)).select(*columns, *(F.col(f"first.{c}").alias(f"first_{c}") for c in columns))
     pairs = written(nearest.where(_before() & _may_match(percent)).select(*PAIR).distinct(), "line-pairs")
-    matched = _similar(pairs, _paired_sets(pairs, docs, rarity), percent)
-
-    still_open = earliest.join(matched, ["doc_id", "line"], "left_anti").select("doc_id", "line", "size", "parity", F.posexplode("words").alias("place", "word"))
-    others = listed.select("word", *(F.col(c).alias(f"first_{c}") for c in columns))
-    rest = still_open.join(others, "word").where(_before() & _may_match(percent))
-    rest = written(rest.select(*PAIR, _unlike().alias("unlike")).distinct(), "line-pairs")
-    sets = _paired_sets(rest, docs, rarity)
-    likeliest = rest.groupBy("doc_id", "line").agg(F.min(F.struct("unlike", "first_doc_id", "first_line")).alias("first")).select("doc_id", "line", "first.*")
-    by_likeliest = _similar(likeliest, sets, percent)
-    by_others = _similar(rest.join(by_likeliest, ["doc_id", "line"], "left_anti"), sets, percent)
-    return copies.union(matched).union(by_likeliest).union(by_others)
+    matched = _similar(pairs, docs, rarity, percent)
+
+    settled = earliest.join(matched.withColumn("settled", F.lit(1)), ["doc_id", "line"], "left")
+    listed = settled.select("doc_id", "line", "size", "parity", F.coalesce("settled", F.lit(0)).alias("settled"), F.posexplode("words").alias("place", "word"))
+    listed = listed.select("word", "doc_id", "line", "parity", _posted(F.col("size"), F.col("place"), F.col("settled")).alias("posted"))
+    both = listed.alias("own").join(listed.alias("first"), "word").select(*(f"own.{c}" for c in columns), *(F.col(f"first.{c}").alias(f"first_{c}") for c in columns))
+    rest = written(both.where(_before() & _may_match(percent)).select(*PAIR).distinct(), "line-pairs")
+    return copies.union(matched).union(_similar(rest, docs, rarity, percent))
 
 
 def _before() -> Column:
