@@ -23,8 +23,8 @@ WORD_BUCKETS = 1 << 16
 
 LINE_BUCKETS = 1 << 20
 
-PARITY_LONGS = 4
-"""Lines that are paired are compared by so many times 64 parity bits before their words are."""
+POSTED_LONGS, PARITY_LONGS = 2, 4
+"""Postings carry so many times 64 parity bits; lines that are paired are compared by more before their words are."""
 
 HOT_SHARE, HOT_PARTS = 1000, 64
 """Lines that share a word with more than one in HOT_SHARE of all words are first compared in so many parts."""
@@ -65,10 +65,15 @@ def _parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
-def _parities(words: Column) -> Column:
-    """Parity bits of a line, with its words dealt over several longs."""
-    part = lambda n: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(PARITY_LONGS - 1) == n)
-    return F.array(*(_parity(part(n)) for n in range(PARITY_LONGS)))
+def _parities(words: Column, longs: int) -> list[Column]:
+    """Parity bits of a line, with its words dealt over so many longs (a power of two)."""
+    part = lambda n: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(longs - 1) == n)
+    return [_parity(part(n)).alias(f"parity_{n}") for n in range(longs)]
+
+
+def _unlike(longs: int) -> Column:
+    """Parity bits in which two lines differ."""
+    return sum(F.bit_count(F.col(f"parity_{n}").bitwiseXOR(F.col(f"first_parity_{n}"))) for n in range(longs))
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -99,9 +104,8 @@ def _may_match(percent: int) -> Column:
     n, m = (F.shiftright(c, 32) for c in ("posted", "first_posted"))
     i, j = (F.shiftright(F.col(c).bitwiseAND((1 << 32) - 1), 1) for c in ("posted", "first_posted"))
     lengths = (n * 100 >= m * percent) & (m * 100 >= n * percent)
-    unlike = F.bit_count(F.col("parity").bitwiseXOR(F.col("first_parity")))
     needed = _needed(n, m, percent) + F.col("posted").bitwiseAND(1) * (n + m)
-    return lengths & _few_differ(unlike, n, m, percent) & (F.least(i, j) + F.least(n - i, m - j) >= needed)
+    return lengths & _few_differ(_unlike(POSTED_LONGS), n, m, percent) & (F.least(i, j) + F.least(n - i, m - j) >= needed)
 
 
 PAIR = ("doc_id", "line", "first_doc_id", "first_line")
@@ -121,7 +125,7 @@ def _in_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 def _paired_sets(pairs: DataFrame, docs: DataFrame, rarity: Column) -> DataFrame:
     """The word sets of all lines in pairs, read again from the texts."""
     sets = _in_pairs(_lines(docs), pairs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words"))
-    return written(sets.select("*", F.size("words").alias("size"), _parities(F.col("words")).alias("parities")), "line-sets")
+    return written(sets.select("*", F.size("words").alias("size"), *_parities(F.col("words"), PARITY_LONGS)), "line-sets")
 
 
 def _with_both(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -136,8 +140,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) ->
     the others.
     """
     sets = _paired_sets(pairs, docs, rarity)
-    unlike = sum(F.bit_count(F.col("parities")[n].bitwiseXOR(F.col("first_parities")[n])) for n in range(PARITY_LONGS))
-    briefly = _with_both(pairs, sets.drop("words")).withColumn("unlike", unlike)
+    briefly = _with_both(pairs, sets.drop("words")).withColumn("unlike", _unlike(PARITY_LONGS))
     likely = written(briefly.where(_few_differ(F.col("unlike"), F.col("size"), F.col("first_size"), percent)).select(*PAIR, "unlike"), "likely-pairs")
 
     def confirmed(some: DataFrame) -> DataFrame:
@@ -162,29 +165,30 @@ def repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
     rarity, n_words = word_rarity(docs)
     ranked = _lines(docs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words")).withColumn("size", F.size("words"))
     prefix = F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)).cast("int") + 1
-    heads = written(ranked.select("doc_id", "line", F.xxhash64("words").alias("whole"), "size", _parity(F.col("words")).alias("parity"), F.slice("words", F.lit(1), prefix).alias("words")), "line-heads")
+    parities = [f"parity_{n}" for n in range(POSTED_LONGS)]
+    heads = written(ranked.select("doc_id", "line", F.xxhash64("words").alias("whole"), "size", *_parities(F.col("words"), POSTED_LONGS), F.slice("words", F.lit(1), prefix).alias("words")), "line-heads")
 
     # Lines with one set of words: all but the earliest are repeats, and only the earliest goes on.
-    earliest = heads.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "size", "parity", "words")).alias("line"), F.count("*").alias("n"))
+    earliest = heads.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "size", *parities, "words")).alias("line"), F.count("*").alias("n"))
     earliest = written(earliest.select("whole", "n", "line.*"), "distinct-lines")
     copied = earliest.where("n > 1").select("whole", F.col("doc_id").alias("first_doc_id"), F.col("line").alias("first_line"))
     copies = heads.select("doc_id", "line", "whole").join(copied, "whole").where("doc_id <> first_doc_id or line <> first_line").select("doc_id", "line")
 
-    columns = ("doc_id", "line", "parity", "posted")
+    columns = ("doc_id", "line", *parities, "posted")
     frequent = F.shiftrightunsigned("word", 57) >= max(1, n_words // HOT_SHARE).bit_length()
     part = F.when(frequent, F.pmod(F.xxhash64("doc_id"), F.lit(HOT_PARTS))).otherwise(F.lit(0)).cast("int")
     by_word = Window.partitionBy("word", "part").orderBy("doc_id", "line")
     # The rarest word that two similar lines of one length share is among these.
     soonest = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * 2 * percent / F.lit(100 + percent)).cast("int") + 1)
-    listed = earliest.select("doc_id", "line", "size", "parity", F.posexplode(soonest).alias("place", "word"))
-    listed = listed.select("word", part.alias("part"), "doc_id", "line", "parity", _posted(F.col("size"), F.col("place"), F.lit(0)).alias("posted"))
+    listed = earliest.select("doc_id", "line", "size", *parities, F.posexplode(soonest).alias("place", "word"))
+    listed = listed.select("word", part.alias("part"), "doc_id", "line", *parities, _posted(F.col("size"), F.col("place"), F.lit(0)).alias("posted"))
     nearest = listed.withColumn("first", F.first(F.struct(*columns)).over(by_word)).select(*columns, *(F.col(f"first.{c}").alias(f"first_{c}") for c in columns))
     pairs = written(nearest.where(_before() & _may_match(percent)).select(*PAIR).distinct(), "line-pairs")
     matched = _similar(pairs, docs, rarity, percent)
 
     settled = earliest.join(matched.withColumn("settled", F.lit(1)), ["doc_id", "line"], "left")
-    listed = settled.select("doc_id", "line", "size", "parity", F.coalesce("settled", F.lit(0)).alias("settled"), F.posexplode("words").alias("place", "word"))
-    listed = listed.select("word", "doc_id", "line", "parity", _posted(F.col("size"), F.col("place"), F.col("settled")).alias("posted"))
+    listed = settled.select("doc_id", "line", "size", *parities, F.coalesce("settled", F.lit(0)).alias("settled"), F.posexplode("words").alias("place", "word"))
+    listed = listed.select("word", "doc_id", "line", *parities, _posted(F.col("size"), F.col("place"), F.col("settled")).alias("posted"))
     both = listed.alias("own").join(listed.alias("first"), "word").select(*(f"own.{c}" for c in columns), *(F.col(f"first.{c}").alias(f"first_{c}") for c in columns))
     rest = written(both.where(_before() & _may_match(percent)).select(*PAIR).distinct(), "line-pairs")
     return copies.union(matched).union(_similar(rest, docs, rarity, percent))
