@@ -3,17 +3,25 @@
 Paths of one host form a tree of segments.  Level by level, segments that vary
 freely become wildcards, and so do sibling branches whose labelled pages are
 alike.  A template is rejected if the smoothed share of bad pages among its
-labelled ones is high.
+labelled ones is high.  Rules label the pages that they fit, the quality of
+their visible text all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from txnpulse.llm.page_text import visible_text
+from txnpulse.llm.quality_classifier import KEPT_FROM, ByteNetwork, fit_network, quality_labels
 from txnpulse.llm.shared_tables import written
+from txnpulse.llm.words import text_slices
 
 MOST_LEVELS = 6
 """Deeper segments count as one."""
@@ -86,29 +94,50 @@ def template_tree(pages: DataFrame) -> DataFrame:
     return nodes.select("host", "segments", "template").join(purity, ["host", "template"])
 
 
-def judge_addresses(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
+def label_pages(pages: DataFrame, network: ByteNetwork) -> DataFrame:
+    """Replace ``html`` by ``bad_text``: 1 if the network rejects a page's visible text, else 0; null without any text."""
+    own = pages.drop("bad_text")
+    kept = [c for c in own.columns if c != "html"]
+    schema = T.StructType([*own.select(kept).schema.fields, T.StructField("bad_text", T.IntegerType())])
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, stop, _, _ in text_slices(batch.column("html")):
+                part = batch.slice(first, stop - first)
+                texts = [visible_text(html.as_py() or "") for html in part.column("html")]
+                scores = np.concatenate([network.scores(data, offsets) for _, _, data, offsets in text_slices(pa.array(texts, pa.string()))])
+                bad = pa.array((scores < KEPT_FROM).astype(np.int32), mask=np.array([not text for text in texts]))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), bad], names=schema.names)
+
+    return own.mapInArrow(label, schema)
+
+
+def judge_addresses(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, bad: Column | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``template``, ``bad_share`` and ``verdict`` to pages with a ``url``.
 
-    The longest rule that fits decides.  Its verdicts also label the pages from
-    which templates are judged; pages without a rule are blocked if their
-    template is rejected.  Null addresses and those without ``://`` have an
+    The longest rule that fits decides; pages without a rule are blocked if
+    their template is rejected.  Templates are judged from the rules' verdicts
+    and, for pages without a rule, from ``bad``: 1, 0 or null where unknown.  Null addresses and those without ``://`` have an
     empty host and path; repeated rows are each judged; columns of pages named
     like an added one are replaced.
     """
     host, path = address_parts(F.col("url"))
     own = pages.drop("host", "path", "rule", "template", "bad_share", "verdict", "segments", "bad")
     parsed = own.withColumn("host", host).withColumn("path", path)
+    by_text = F.lit(None).cast("int") if bad is None else bad
     rule, ruled = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.text)):
         fits = r.fits(F.col("host"), F.col("path"))
         rule, ruled = F.when(fits, r.text).otherwise(rule), F.when(fits, r.verdict).otherwise(ruled)
     judged = parsed.withColumn("rule", rule).withColumn("verdict", ruled).withColumn("segments", _segments(F.col("path")))
-    tree = template_tree(judged.select("host", "segments", (F.col("verdict") == "block").cast("int").alias("bad")))
+    tree = template_tree(judged.select("host", "segments", F.coalesce((F.col("verdict") == "block").cast("int"), by_text).alias("bad")))
     by_template = F.when(F.col("bad_share") >= REJECT_FROM, "block").otherwise("allow")
     return judged.join(tree, ["host", "segments"], "left").select(*own.columns, "host", "path", "rule", "template", "bad_share", F.coalesce("verdict", by_template).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's address."""
-    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    return judge_addresses(pages).select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
+    network = fit_network(spark.read.parquet(f"{folder}/documents.parquet"), quality_labels(spark, folder))
+    pages = label_pages(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"), network)
+    pages = written(pages, "page-labels")  # read twice below, while texts are scored once
+    return judge_addresses(pages, bad=F.col("bad_text")).select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
