@@ -23,9 +23,6 @@ from txnpulse.llm.quality_classifier import KEPT_FROM, ByteNetwork, fit_network,
 from txnpulse.llm.shared_tables import written
 from txnpulse.llm.words import text_slices
 
-MOST_LEVELS = 6
-"""Deeper segments count as one."""
-
 MANY_CHILDREN, SMALL_SHARE = 20, 0.05
 """Below a node with many different segments, those with a small share of its pages are wildcards."""
 
@@ -61,8 +58,7 @@ def address_parts(url: Column) -> tuple[Column, Column]:
 def _segments(path: Column) -> Column:
     """Segments of a path; those that hold a number or a long code are wildcards from the start."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    parts = F.transform(parts, lambda s: F.when(s.rlike(r"[0-9]|^[0-9a-fA-F-]{16,}$"), "*").otherwise(s))
-    return F.when(F.size(parts) > MOST_LEVELS, F.concat(F.slice(parts, 1, MOST_LEVELS - 1), F.array(F.lit("**")))).otherwise(parts)
+    return F.transform(parts, lambda s: F.when(s.rlike(r"[0-9]|^[0-9a-fA-F-]{16,}$"), "*").otherwise(s))
 
 
 def template_tree(pages: DataFrame) -> DataFrame:
@@ -70,28 +66,33 @@ def template_tree(pages: DataFrame) -> DataFrame:
 
     One row for each host and segments, with their ``template`` and the
     template's smoothed ``bad_share``.  Pages are counted before anything is
-    shuffled, so a host with many pages costs no more than its paths.
+    shuffled, so a host with many pages costs no more than its paths.  Each
+    level handles only paths that go on and have others below the same node.
     """
     nodes = pages.groupBy("host", "segments").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    nodes = written(nodes.withColumn("template", F.lit("")), "url-paths")
-    levels = nodes.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(levels):
+    nodes = written(nodes.withColumn("template", F.lit("")).withColumn("goes_on", F.size("segments") > 0), "url-paths")
+    finished, level = nodes.where("not goes_on"), 0
+    while not (nodes := nodes.where("goes_on")).isEmpty():
         here = nodes.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = here.where("segment is not null").groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "bad")))
+        branches = here.groupBy("host", "template", "segment").agg(F.count("*").alias("paths"), *(F.sum(c).alias(c) for c in ("pages", "labelled", "bad")))
         known = F.col("labelled") >= LEAST_LABELLED
         parents = branches.groupBy("host", "template").agg(
-            F.count("*").alias("children"), F.sum("pages").alias("all_pages"), F.count(F.when(known, 1)).alias("known_children"),
+            F.count("*").alias("children"), F.sum("paths").alias("all_paths"), F.sum("pages").alias("all_pages"), F.count(F.when(known, 1)).alias("known_children"),
             F.sum(F.when(known, F.col("labelled"))).alias("all_labelled"), F.sum(F.when(known, F.col("bad"))).alias("all_bad"))
         share = F.col("all_bad") / F.col("all_labelled")
         error = F.sqrt(share * (1 - share) / F.col("labelled"))
         varies = (F.col("children") >= MANY_CHILDREN) & (F.col("pages") < SMALL_SHARE * F.col("all_pages"))
         alike = known & (F.col("known_children") > 1) & (F.abs(F.col("bad") / F.col("labelled") - share) <= LIKE_SIBLINGS * error)
-        wild = branches.join(parents, ["host", "template"]).where(varies | F.coalesce(alike, F.lit(False))).select("host", "template", "segment", F.lit("*").alias("wild"))
-        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("wild", "segment")))
-        nodes = here.join(wild, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("segment", "wild")
+        wild, alone = varies | F.coalesce(alike, F.lit(False)), F.col("all_paths") == 1
+        marked = branches.join(parents, ["host", "template"]).where(wild | alone).select("host", "template", "segment", alone.alias("alone"))
+        rest = F.array_join(F.slice("segments", level + 1, F.size("segments")), "/")
+        step = F.when(F.col("alone"), rest).when(~F.col("alone"), "*").otherwise(F.col("segment"))
+        nodes = here.join(marked, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", F.lit("/"), step))
+        nodes = nodes.withColumn("goes_on", ~F.coalesce("alone", F.lit(False)) & (F.size("segments") > level + 1)).drop("segment", "alone")
         nodes = written(nodes, "url-templates")
-    purity = nodes.groupBy("host", "template").agg(((F.sum("bad") + PRIOR_BAD * PRIOR_WEIGHT) / (F.sum("labelled") + PRIOR_WEIGHT)).alias("bad_share"))
-    return nodes.select("host", "segments", "template").join(purity, ["host", "template"])
+        finished, level = finished.unionByName(nodes.where("not goes_on")), level + 1
+    purity = finished.groupBy("host", "template").agg(((F.sum("bad") + PRIOR_BAD * PRIOR_WEIGHT) / (F.sum("labelled") + PRIOR_WEIGHT)).alias("bad_share"))
+    return finished.select("host", "segments", "template").join(purity, ["host", "template"])
 
 
 def label_pages(pages: DataFrame, network: ByteNetwork) -> DataFrame:
