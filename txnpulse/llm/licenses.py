@@ -1,7 +1,7 @@
 """Known licences recognised by a digest of their canonical text.
 
-Texts that differ only in case, punctuation, line breaks, copyright lines or
-equivalent spellings have one digest.  Whole texts are joined to the known
+Texts that differ only in case, punctuation, line breaks, titles, copyright lines
+or equivalent spellings have one digest.  Whole texts are joined to the known
 digests, and so is each line, since many texts carry a one-line notice.
 """
 
@@ -41,15 +41,31 @@ NOTICES = (
 )
 
 
+_TITLE_NAMES = "mit|isc|bsd|0bsd|apache|gnu|mozilla|mpl|gpl|lgpl|zlib|expat|x11|creative commons|cc0|artistic|[023][ -]clause|zero[ -]clause|simplified|new|modified|revised"
+_TITLE_WORDS = "lesser|library|general|public|free|documentation|software|legal|code|universal|license|licence|clause|version|v?[0-9.]+|january|february|june|november|or|the|" + _TITLE_NAMES
+
+HEADING = (
+    r"\A(?:[^\p{L}\p{N}\n©(]*+(?:"
+    r"\n"
+    r"|\(?(?:copyright\b|©|\(?c\)|all rights reserved\b)[^\n]*+(?:\n|\z)"
+    r"|\(?https?://\S*+[^\p{L}\p{N}\n]*+(?:\n|\z)"
+    rf"|\(?(?:the )?(?:{_TITLE_NAMES}|version)\b[^\p{{L}}\p{{N}}\n]*+(?:(?:(?:{_TITLE_WORDS})\b|https?://\S*+)[^\p{{L}}\p{{N}}\n]*+)*+(?:\n|\z)"
+    r"))++")
+"""Titles, addresses, copyright and empty lines above the first line of a licence proper, in lower case."""
+
+OWNER_LINE = r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright[^\p{L}\p{N}\n©(]*+(?:\(c\)|©|[12][0-9]{3}\b|(?:yyyy|year)\b)|©|\(c\)[^\p{L}\p{N}\n]*+[12][0-9]{3}\b|all rights reserved\b)[^\n]*+$"
+"""A copyright line further down: it names a year or has a sign, unlike a wrapped sentence on copyright."""
+
+
 def with_digest(df: DataFrame, text: str) -> DataFrame:
     """Replace a text column by ``text_digest``, of its canonical form; '' without any word.
 
-    The canonical form has the lower-cased words of a text, without copyright
-    lines and with one spelling of each word.  Each step is a column of its
+    The canonical form has the lower-cased words of a text, without titles and
+    copyright lines and with one spelling of each word.  Each step is a column of its
     own, so that Spark computes it once.
     """
-    own = r"(?m)^[\W_]*(?:copyright\b|©|\(c\)|all rights reserved)[^\n]*$"
-    plain = F.concat(F.lit(" "), F.regexp_replace(F.regexp_replace(F.lower(text), own, " "), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    proper = F.regexp_replace(F.regexp_replace(F.lower(text), HEADING, ""), OWNER_LINE, " ")
+    plain = F.concat(F.lit(" "), F.regexp_replace(proper, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     one_spelling = F.col("plain")
     for other, kept in EQUIVALENT:
         one_spelling = F.replace(one_spelling, F.lit(f" {other} "), F.lit(f" {kept} "))
