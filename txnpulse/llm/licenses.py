@@ -47,9 +47,10 @@ _TITLE_WORDS = "lesser|library|general|public|free|documentation|software|legal|
 HEADING = (
     r"\A(?:[^\p{L}\p{N}\n©(]*+(?:"
     r"\n"
+    r"|copyright\b(?:(?!everyone\s|\n\s*+\n)[\s\S]){0,400}+(?=everyone\s)"
     r"|\(?(?:copyright\b|©|\(?c\)|all rights reserved\b)[^\n]*+(?:\n|\z)"
     r"|\(?https?://\S*+[^\p{L}\p{N}\n]*+(?:\n|\z)"
-    rf"|\(?(?:the )?(?:{_TITLE_NAMES}|version)\b[^\p{{L}}\p{{N}}\n]*+(?:(?:(?:{_TITLE_WORDS})\b|https?://\S*+)[^\p{{L}}\p{{N}}\n]*+)*+(?:\n|\z)"
+    rf"|\(?(?:the )?(?:{_TITLE_NAMES}|version|january|february|june|november)\b[^\p{{L}}\p{{N}}\n]*+(?:(?:(?:{_TITLE_WORDS})\b|https?://\S*+)[^\p{{L}}\p{{N}}\n]*+)*+(?:\n|\z)"
     r"))++")
 """Titles, addresses, copyright and empty lines above the first line of a licence proper, in lower case."""
 
@@ -57,6 +58,9 @@ OWNER_LINE = r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright[^\p{L}\p{N}\n©(]*+(?:\(c\)
 """A copyright line further down: it names a year or has a sign, unlike a wrapped sentence on copyright."""
 
 
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+
 def with_digest(df: DataFrame, text: str) -> DataFrame:
     """Replace a text column by ``text_digest``, of its canonical form; '' without any word.
 
@@ -77,8 +81,13 @@ def with_digest(df: DataFrame, text: str) -> DataFrame:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Licence texts and notices that come with this package: ``license_id``, ``text``."""
-    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in resources.files("txnpulse.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    """Licence texts and notices that come with this package: ``license_id``, ``text``.
+
+    Texts with advice on their use after the last term are known without it, too.
+    A file's name is its licence's id, followed by ``_`` and a variant if there are several.
+    """
+    texts = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text("utf-8")) for f in resources.files("txnpulse.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    texts += [(name, text[:text.index(LAST_TERM)] + end) for name, text in texts if LAST_TERM in text for end in ("", LAST_TERM)]
     return spark.createDataFrame(sorted(texts) + list(NOTICES), "license_id string, text string")
 
 
