@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnpulse.llm.quality_classifier import CHUNK, ByteNetwork, document_quality, fit_network, score_texts
-from txnpulse.llm.quality_rules import FEATURES, LineField, document_rules, fit_lines, judge_lines
+from txnpulse.llm.quality_rules import FEATURES, LineField, document_rules, fit_lines, judge_lines, line_runs
 
 from .corpus import SCHEMA, odd_documents
 
@@ -95,3 +95,11 @@ def test_models_agree_with_held_out_labels(spark, data_dir):
     kept = document_rules(spark, folder).where("not base_failed").join(labels.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2), "doc_id")
     by_label = {r.quality: r.kept for r in kept.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert by_label[1] >= 0.95 and by_label.get(0, 0) <= 0.3
+
+
+def test_lines_are_learned_from_whole_texts(spark):
+    start = [f"plain words of line {chr(97 + n % 26)}" for n in range(50)]
+    docs = [(n, "\n".join(start + ([f"### $$$ {chr(97 + m % 26)} ***" for m in range(50)] if n % 2 else start))) for n in range(20)]
+    field = fit_lines(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(n, 1 - n % 2) for n, _ in docs], "doc_id long, label int"))
+    assert field.weights[1] < -0.5
+    assert [line_runs(5, 45, 40), line_runs(0, 100, 40), line_runs(0, 9, 3)] == [[(5, 45)], [(0, 10), (30, 40), (60, 70), (90, 100)], [(0, 3)]]

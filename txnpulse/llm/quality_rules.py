@@ -26,7 +26,10 @@ LINES = WordKind([(0x0A, 0x0A)], fold_case=False)
 
 SAMPLE_TEXTS = 3000
 SAMPLE_LINES = 40
-"""The field is fitted on at most so many labelled texts, and so many lines in a row of each."""
+"""The field is fitted on at most so many labelled texts, and so many lines of each."""
+
+RUN_LINES = 10
+"""Of longer texts, runs of so many lines are drawn."""
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -166,11 +169,20 @@ class LineField:
         return np.array(labels, dtype=np.int64)
 
 
+def line_runs(first: int, end: int, most: int) -> list[tuple[int, int]]:
+    """At most ``most`` of the lines from ``first`` to ``end``: all in one run, or runs spread evenly from the first line to the last."""
+    if end - first <= most:
+        return [(first, end)]
+    size = min(RUN_LINES, most)
+    return [(int(a), int(a) + size) for a in np.linspace(first, end - size, most // size)]
+
+
 def fit_lines(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_lines: int = SAMPLE_LINES) -> LineField:
     """Fit a field on labelled texts, whose lines all take the text's label (``labels``: ``doc_id``, ``label``).
 
-    At most ``sample_texts`` texts and the first ``sample_lines`` lines of each
-    are described on the cluster and sent to the driver.
+    At most ``sample_texts`` texts and ``sample_lines`` lines of each, in runs
+    spread over the whole text, are described on the cluster and sent to the
+    driver.  Each run is fitted as a sequence of its own.
     """
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +191,9 @@ def fit_lines(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEX
                 found = describe(data, offsets)
                 bounds = np.searchsorted(found.line_text, np.arange(stop - first + 1))
                 own = batch.slice(first, stop - first)
-                rows = [found.features[a:min(b, a + sample_lines)].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([own.column("doc_id").cast(pa.string()), own.column("label").cast(pa.int32()), pa.array(rows, pa.binary())], names=["doc_id", "label", "lines"])
+                runs = [(n, found.features[a:b].tobytes()) for n, ends in enumerate(zip(bounds[:-1], bounds[1:])) for a, b in line_runs(*ends, sample_lines)]
+                own = own.take(pa.array([n for n, _ in runs], pa.int64()))
+                yield pa.RecordBatch.from_arrays([own.column("doc_id").cast(pa.string()), own.column("label").cast(pa.int32()), pa.array([run for _, run in runs], pa.binary())], names=["doc_id", "label", "lines"])
 
     rows = sorted(labelled_sample(docs, labels, sample_texts).mapInArrow(lines, "doc_id string, label int, lines binary").collect())
     features = np.frombuffer(b"".join(row["lines"] for row in rows)).reshape(-1, FEATURES)
