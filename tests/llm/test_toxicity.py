@@ -55,15 +55,14 @@ def test_scores_equal_reading_word_by_word():
 def test_gradients():
     net, rng = random_network(2), np.random.default_rng(3)
     words = Words(*encoded("some plain words to read", "other words " * 30, "third"))
-    text, windows = window_words(words)
-    label, given = np.array([1, 0, 1]), (words.word, words.piece, words.piece_of)
+    windows = window_words(words)[1]
+    label, given = np.arange(len(windows)) % 2, (words.word, words.piece, words.piece_of)
 
     def loss() -> float:
         logit = net.window_scores(net.word_vectors(*given), windows)
-        highest = np.array([logit[text == t].max() for t in range(3)])
-        return float(np.mean(np.log1p(np.exp(-highest)) * label + np.log1p(np.exp(highest)) * (1 - label)))
+        return float(np.mean(np.log1p(np.exp(-logit)) * label + np.log1p(np.exp(logit)) * (1 - label)))
 
-    slopes = net.gradients(given, windows, text, label)
+    slopes = net.gradients(given, windows, label)
     for name, values in net.weights.items():
         for at in {int(np.abs(slopes[name]).argmax()), *rng.integers(0, values.size, 6).tolist()}:
             before, step = values.flat[at], 1e-2

@@ -150,13 +150,9 @@ class GatedNetwork:
             carried = now * (1 - update * on) + to_inner @ own.T
         return given
 
-    def gradients(self, words: tuple[np.ndarray, ...], windows: np.ndarray, text: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean log-loss over texts, each judged by its highest window."""
+    def gradients(self, words: tuple[np.ndarray, ...], windows: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean log-loss over windows, one of each text."""
         w, vectors = self.weights, self.word_vectors(*words)
-        logit = self._forward(vectors, windows)[0]
-        order = np.lexsort((logit, text))
-        highest = order[np.flatnonzero(np.append(text[order][1:] != text[order][:-1], True))]
-        windows = windows[highest]
         logit, filled, states, weight, pooled, steps_ahead, steps_back = self._forward(vectors, windows, keep=True)
         wrong = ((_sigmoid(logit) - label) / len(label)).astype(np.float32)
         grads = {"out": wrong @ pooled, "bias": wrong.sum(keepdims=True)}
@@ -180,7 +176,11 @@ class GatedNetwork:
         return grads
 
     def fit(self, texts: list[tuple[np.ndarray, ...]], label: np.ndarray, steps: int = 250, batch: int = 64, rate: float = 0.01, seed: int = 3) -> GatedNetwork:
-        """Fit by Adam.  Each text is (word, piece, piece_of, windows); a sample of one class gives a constant score."""
+        """Fit by Adam.  Each text is (word, piece, piece_of, windows); a sample of one class gives a constant score.
+
+        Each step judges a text by one window, drawn with odds that grow with
+        its score: any at first, and only the most toxic one towards the end.
+        """
         if len(np.unique(label)) < 2:
             self.weights["out"][:] = 0
             self.weights["bias"][:] = 0 if not len(label) else 4 * label[0] - 2
@@ -194,11 +194,13 @@ class GatedNetwork:
             words = (np.concatenate([[_NO_WORD], *(t[0][1:] for t in own)]), np.concatenate([t[1] for t in own]), np.concatenate([t[2] + s for t, s in zip(own, shift)]))
             windows = np.concatenate([np.where(t[3] > 0, t[3] + s, 0) for t, s in zip(own, shift)])
             text = np.repeat(np.arange(len(own)), [len(t[3]) for t in own])
-            now = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for name, g in self.gradients(words, windows, text, label[chosen]).items():
+            left = min(1, 2 * (1 - step / (steps + 1)))
+            order = np.lexsort((self.window_scores(self.word_vectors(*words), windows) + left * rng.gumbel(size=len(text)), text))
+            drawn = order[np.flatnonzero(np.append(text[1:] != text[:-1], True))]
+            for name, g in self.gradients(words, windows[drawn], label[chosen]).items():
                 mean[name] = 0.9 * mean[name] + 0.1 * g
                 square[name] = 0.999 * square[name] + 0.001 * g * g
-                self.weights[name] -= (now * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.999 ** step)) + 1e-6)).astype(np.float32)
+                self.weights[name] -= (rate * left * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.999 ** step)) + 1e-6)).astype(np.float32)
         return self
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
