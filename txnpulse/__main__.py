@@ -2,7 +2,10 @@
 ``spark-submit``).
 
 Jobs: recharge-monitor, topup-monitor, shop-orders, word-count,
-offset-report and publish-log.  Dimension and store tables (province_lines,
+offset-report, publish-log, and store-recharge, store-topup and store-orders,
+which keep a live key-value store current.  They write to the store of
+``--client`` (``package.module:function``, which returns a client) or, without
+it, to a folder under ``--work``.  Dimension and store tables (province_lines,
 ip_range_lines, store_hashes, hour_money) are read from ``--tables``.  The
 feed comes from a broker (``--bootstrap`` and ``--topic``) or from a folder
 where Parquet files land (``--feed``).  Outputs and the checkpoint live in
@@ -12,17 +15,21 @@ where Parquet files land (``--feed``).  Outputs and the checkpoint live in
 from __future__ import annotations
 
 import argparse
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
 from txnpulse.config import new_run_folder, use_utc
 from txnpulse.operators.metrics import token_count
 from txnpulse.plans import inputs as I
+from txnpulse.plans.streams import LIVE_FEEDS, start_store_job
+from txnpulse.sinks.live_store import ClientStore, FolderStore
 from txnpulse.sinks.topic import publish_log_file
 from txnpulse.sources.feeds import feed_stream, topic_stream
 from txnpulse.streaming.jobs import RechargeMonitor, RunningTotals, ShopOrderJob, TopupMonitor, offset_report
 
-JOBS = ["recharge-monitor", "topup-monitor", "shop-orders", "word-count", "offset-report", "publish-log"]
+STORE_JOBS = [f"store-{name}" for name in LIVE_FEEDS]
+JOBS = ["recharge-monitor", "topup-monitor", "shop-orders", "word-count", "offset-report", "publish-log", *STORE_JOBS]
 
 
 def parse_args(argv=None) -> argparse.Namespace:
@@ -37,6 +44,9 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--max-per-trigger", type=int, default=None,
                    help="cap per micro-batch: offsets over all partitions (broker) or files (folder)")
     p.add_argument("--key-prefix", default="", help="text put before every store key")
+    p.add_argument("--start", default="earliest", choices=["earliest", "latest"],
+                   help="where a job without a checkpoint starts in a topic")
+    p.add_argument("--client", help="function that makes a store client, as package.module:function (store jobs)")
     p.add_argument("--log", help="log file or folder to publish (publish-log)")
     return p.parse_args(argv)
 
@@ -44,7 +54,7 @@ def parse_args(argv=None) -> argparse.Namespace:
 def _stream(spark: SparkSession, args: argparse.Namespace):
     if args.bootstrap:
         cores = spark.sparkContext.defaultParallelism
-        return topic_stream(spark, args.bootstrap, [args.topic], "earliest", args.max_per_trigger, min_partitions=cores)
+        return topic_stream(spark, args.bootstrap, [args.topic], args.start, args.max_per_trigger, min_partitions=cores)
     return feed_stream(spark, args.feed, args.max_per_trigger)
 
 
@@ -58,6 +68,17 @@ def main(argv=None) -> None:
         publish_log_file(spark, args.log, args.topic, folder=work, bootstrap_servers=args.bootstrap)
         return
     stream = _stream(spark, args)
+    if args.job in STORE_JOBS:
+        if args.client:
+            store = ClientStore(resolve_name(args.client), args.key_prefix)
+        else:
+            store = FolderStore(spark, f"{work}/store")
+            store.fill(I.store_dump(spark, args.tables))
+        _, queries = start_store_job(spark, args.tables, args.job.removeprefix("store-"), store, work, stream,
+                                     args.key_prefix, trigger)
+        for query in queries:
+            query.awaitTermination()
+        return
     if args.job == "recharge-monitor":
         job = RechargeMonitor(spark, work, I.provinces(spark, args.tables).table,
                               store_dump=I.store_dump(spark, args.tables),

@@ -81,6 +81,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Callers pass only folders that they wrote themselves in the same run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def cached_size_in_bytes(df: DataFrame) -> int:
     """Size Spark reports for a DataFrame's plan; exact for a materialized cache."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from txnpulse.config import broadcast_if_small, new_run_folder, use_utc
 from txnpulse.operators import metrics as M
-from txnpulse.operators.orders import ORDER_FACT_COLUMNS, parse_orders
+from txnpulse.operators.orders import ORDER_FACT_COLUMNS, geolocate, parse_orders
 from txnpulse.operators.recharge import RECHARGE_FACT_COLUMNS, enrich_province, parse_recharge, recharge_filter
 from txnpulse.operators.topup import TOPUP_FACT_COLUMNS, parse_topup
 from txnpulse.plans import inputs as I
-from txnpulse.sources.feeds import feed_stream
+from txnpulse.sinks.kv_store import with_prefixes
+from txnpulse.sinks.live_store import FolderStore
+from txnpulse.sources.feeds import feed_stream, store_dump_stream
 from txnpulse.streaming.jobs import (
     RechargeMonitor,
     RunningTotals,
@@ -27,6 +29,16 @@ from txnpulse.streaming.jobs import (
     offset_report,
 )
 from txnpulse.streaming.runner import run_to_end
+from txnpulse.streaming.store_jobs import (
+    ORDER_KEYS,
+    RECHARGE_KEYS,
+    TOPUP_KEYS,
+    StoreJob,
+    order_shares,
+    recharge_shares,
+    stored_shares,
+    topup_shares,
+)
 
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -188,3 +200,55 @@ def offset_report_job(spark: SparkSession, folder: str) -> DataFrame:
     query, log = offset_report(spark, new_run_folder(spark, "offset-report"), _stream(spark, folder, "text_feed"))
     run_to_end(query)
     return log.read().select("topic", "topic_partition", "from_offset", "until_offset", "records")
+
+
+LIVE_FEEDS = {"recharge": "recharge_feed", "topup": "topup_feed", "orders": "order_feed"}
+
+
+def start_store_job(spark: SparkSession, folder: str, name: str, store, work: str, stream: DataFrame | None = None,
+                    key_prefix: str = "", trigger: dict | None = None, on_batch_written=None) -> tuple[StoreJob, list]:
+    """Start the ``recharge``, ``topup`` or ``orders`` job on a live store; returns it and its streams.
+
+    ``folder`` has the dictionaries and ``store_hashes``, the store's content
+    when the job first starts.
+    """
+    stream = stream if stream is not None else _stream(spark, folder, LIVE_FEEDS[name])
+    if name == "recharge":
+        parsed, leads = parse_recharge(recharge_filter(stream)), RECHARGE_KEYS
+        shares = recharge_shares(_valid(parsed, RECHARGE_FACT_COLUMNS), key_prefix)
+    elif name == "topup":
+        parsed, leads = parse_topup(stream), TOPUP_KEYS
+        shares = topup_shares(_valid(parsed, TOPUP_FACT_COLUMNS), key_prefix)
+    else:
+        parsed, leads = parse_orders(stream), ORDER_KEYS
+        shares = order_shares(geolocate(_valid(parsed, ORDER_FACT_COLUMNS), I.ip_ranges(spark, folder).table), key_prefix)
+    stored = stored_shares(store_dump_stream(spark, I.table_path(folder, "store_hashes")), leads, key_prefix)
+    job = StoreJob(spark, f"{work}/{name}", name, store, on_batch_written)
+    return job, job.start(shares, stored, parsed, trigger)
+
+
+def live_store(spark: SparkSession, folder: str, work: str | None = None, streams: dict[str, DataFrame] | None = None,
+               key_prefix: str = "", on_batch_written=None) -> FolderStore:
+    """Run all three jobs side by side on one store until their feeds are read."""
+    use_utc(spark)
+    work = work or new_run_folder(spark, "live-store")
+    store = FolderStore(spark, f"{work}/store")
+    store.fill(I.store_dump(spark, folder))
+    started = []
+    for name in LIVE_FEEDS:
+        started += start_store_job(spark, folder, name, store, work, (streams or {}).get(name), key_prefix, None, on_batch_written)[1]
+    failed = []
+    for query in started:
+        try:
+            run_to_end(query)
+        except Exception as error:
+            failed.append(error)
+    if failed:
+        raise failed[0]
+    return store
+
+
+def live_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers of the live store see after the recharge, top-up and shop jobs have read their feeds."""
+    kept = with_prefixes(live_store(spark, folder).content(), RECHARGE_KEYS + TOPUP_KEYS + ORDER_KEYS)
+    return kept.withColumn("value", F.col("value").cast("double"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnpulse.config import local_path
-from txnpulse.schemas import FEED_SCHEMA
+from txnpulse.schemas import FEED_SCHEMA, STORE_SCHEMA
 
 ENVELOPE_COLUMNS = ["topic", "topic_partition", "record_offset", "record_ts", "msg_key", "value"]
 
@@ -49,6 +49,11 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(_stream_glob(path))
 
 
+def store_dump_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A key-value store's dump as a stream, all of it in the first micro-batch."""
+    return spark.readStream.schema(STORE_SCHEMA).parquet(_stream_glob(path))
+
+
 def kafka_options(
     bootstrap_servers: str,
     topics: Iterable[str] | None = None,

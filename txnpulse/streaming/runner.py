@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnpulse.config import committed_runs, list_children, path_exists
+from txnpulse.config import committed_runs, list_children, path_exists, remove_folder
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,7 +56,9 @@ class LatestTable:
 
     ``compact`` folds every batch up to a given one into a snapshot of the
     newest value per key (``snapshot/upto=<batch>``); reads then combine the
-    newest snapshot with the batches after it.
+    newest snapshot with the batches after it.  What a snapshot replaced is
+    deleted at the next one, so that readers have time to finish, and only if
+    this object wrote it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
@@ -64,6 +66,8 @@ class LatestTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self._schema = None
+        self._written: list[str] = []
+        self._replaced: list[str] = []
 
     def _read(self, paths: list[str]) -> DataFrame:
         if self._schema is None:
@@ -74,7 +78,20 @@ class LatestTable:
         out = rows.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
         if self._schema is None:
             self._schema = out.schema
-        out.write.mode("overwrite").parquet(f"{self.path}/run={run_id(batch_id)}")
+        path = f"{self.path}/run={run_id(batch_id)}"
+        out.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+
+    def _retire_written(self) -> None:
+        """Delete what was replaced the last time, and note what is replaced now."""
+        for path in self._replaced:
+            remove_folder(self.spark, path)
+        self._written, self._replaced = [], self._written
+
+    def last_batch(self) -> int:
+        """The newest batch written, or -1."""
+        _, upto = self._snapshot()
+        return max([upto, *(int(f.rsplit("=b", 1)[1]) for f in self._batches(upto))])
 
     def _snapshot(self) -> tuple[str | None, int]:
         folder = f"{self.path}/snapshot"
@@ -106,9 +123,17 @@ class LatestTable:
     def compact(self, upto_batch: int) -> None:
         newest = self._newest(with_batch=True)
         if newest is not None:
-            newest.where(F.col("_batch") <= upto_batch).write.mode("overwrite").parquet(
-                f"{self.path}/snapshot/upto={int(upto_batch):012d}"
-            )
+            path = f"{self.path}/snapshot/upto={int(upto_batch):012d}"
+            newest.where(F.col("_batch") <= upto_batch).write.mode("overwrite").parquet(path)
+            self._retire_written()
+            self._written.append(path)
+
+    def keep_newest(self) -> None:
+        """For outputs that hold every key in each batch: drop all but the last two batches."""
+        if len(self._written) > 1:
+            newest = self._written.pop()
+            self._retire_written()
+            self._written.append(newest)
 
     def newest_batch(self) -> DataFrame | None:
         """The rows of the newest committed batch (for complete-mode outputs)."""
