@@ -25,6 +25,7 @@ CASES = {
     "order_store_merge": (stores.order_store_merge, "order_store_merge"),
     "topup_day_store_merge": (stores.topup_day_store_merge, "topup_day_store_merge"),
     "topup_month_store_merge": (stores.topup_month_store_merge, "topup_month_store_merge"),
+    "province_tables_upsert": (stores.province_tables_upsert, "province_tables_upsert"),
     "hour_money_upsert": (stores.hour_money_upsert, "hour_money_upsert"),
 }
 
@@ -53,3 +54,15 @@ def test_key_prefix_goes_before_every_key(spark, data_dir):
     df = stores.topup_day_store_merge(spark, folder, key_prefix="app1:")
     keys = [r.store_key for r in df.collect()]
     assert keys and all(k.startswith("app1:phone:daymoney:") for k in keys)
+
+
+def test_province_tables_ignore_a_run_applied_again(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    tables = stores.upsert_province_tables(spark, folder, scratch)
+    first = normalize([tuple(r) for r in tables.rows().collect()])
+    tables.ledger.compact()
+    assert normalize([tuple(r) for r in tables.rows().collect()]) == first
+    again = stores.upsert_province_tables(spark, folder, scratch).rows()
+    assert normalize([tuple(r) for r in again.collect()]) == first
+    alone = spark.read.parquet(f"{scratch}/entries/run=first/table_name=proviAndFail")
+    assert alone.columns == ["province", "c_time", "counts", "chargefee"] and alone.count() > 0

@@ -80,10 +80,12 @@ def test_hour_money_upsert(spark, scratch):
 
 
 def test_upsert_statement_keeps_values_out_of_text():
-    text = add_upsert_statement("hour_money", "hour_money_stage", "ch_time", ["chargefee", "charge_count"])
+    text = add_upsert_statement("hour_money", "hour_money_stage", ["ch_time"], ["chargefee", "charge_count"])
     assert "ON DUPLICATE KEY UPDATE" in text and "'" not in text
+    text = add_upsert_statement("by_province", "stage", ["province", "c_time"], ["counts"], "merge")
+    assert "ON by_province.province = src.province AND by_province.c_time = src.c_time" in text
     try:
-        add_upsert_statement("hour_money; DROP TABLE x", "s", "k", ["m"])
+        add_upsert_statement("hour_money; DROP TABLE x", "s", ["k"], ["m"])
     except ValueError:
         pass
     else:

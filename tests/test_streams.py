@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalize
 from txnpulse.operators import metrics as M
 from txnpulse.plans import inputs as I
+from txnpulse.plans import stores
 from txnpulse.sources.feeds import feed_stream
 from txnpulse.streaming.jobs import RechargeMonitor, RunningTotals, ShopOrderJob, TopupMonitor, offset_report
 from txnpulse.streaming.runner import run_to_end
@@ -40,6 +41,7 @@ def test_recharge_monitor_equals_batch_metrics(spark, data_dir, scratch):
     assert same(job.metric("hourly_failures"), M.province_hourly_failures(facts))
     assert same(job.top_provinces(), M.top_provinces(M.province_totals(facts)))
     assert same(job.top_province_hours(), M.top_province_hours(M.province_success_rate(facts)))
+    assert same(job.province_tables.rows(), stores.upsert_province_tables(spark, folder).rows())
     assert job.rejects().count() > 0
     assert len(job.grain.applied_runs()) >= 4
 

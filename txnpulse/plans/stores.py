@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnpulse.config import new_run_folder
 from txnpulse.operators import metrics as M
+from txnpulse.operators.recharge import decode_recharge, enrich_province, recharge_filter
 from txnpulse.plans import inputs as I
 from txnpulse.sinks.kv_store import (
     KeyValueStore,
@@ -26,7 +27,7 @@ from txnpulse.sinks.kv_store import (
     topup_month_entries,
     with_prefixes,
 )
-from txnpulse.sinks.sql_table import HourMoneyTable
+from txnpulse.sinks.sql_table import HourMoneyTable, ProvinceTables
 
 
 def _store(spark: SparkSession, folder: str, work: str | None, name: str) -> KeyValueStore:
@@ -105,3 +106,22 @@ def upsert_hour_money(spark: SparkSession, folder: str, run_id: str = "run", wor
 def hour_money_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The hour_money table after adding this run's successful totals."""
     return upsert_hour_money(spark, folder).rows()
+
+
+SECOND_RUN_FROM = "2026-03-16 00:00:00"
+
+
+def upsert_province_tables(spark: SparkSession, folder: str, work: str | None = None, second_run_from: str = SECOND_RUN_FROM) -> ProvinceTables:
+    """Fill the province tables in two runs: messages that arrived before a time (UTC), then all others."""
+    tables = ProvinceTables(spark, work or new_run_folder(spark, "province-tables"))
+    feed, provinces = I.feed(spark, folder, "recharge_feed"), I.provinces(spark, folder).table
+    early = F.col("record_ts") < F.lit(second_run_from).cast("timestamp")
+    for run_id, part in (("first", feed.where(early)), ("second", feed.where(~early))):
+        facts = enrich_province(decode_recharge(recharge_filter(part)).facts, provinces)
+        tables.upsert(M.recharge_metrics_from_grain(M.recharge_grain(facts)), run_id)
+    return tables
+
+
+def province_tables_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The three tables of recharge failures and volumes per province after two runs."""
+    return upsert_province_tables(spark, folder).rows()

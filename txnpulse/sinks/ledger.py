@@ -27,13 +27,18 @@ _RUN_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
 class Ledger:
-    """Additive totals of ``measures`` per ``keys`` stored under ``path``."""
+    """Additive totals of ``measures`` per ``keys`` stored under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], measures: list[str]):
+    With ``split_by``, one of the keys, rows of each of its values lie in a
+    folder of their own, yet a run still commits all of them at once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], measures: list[str], split_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.measures = list(measures)
+        self.split_by = [split_by] if split_by else []
         self._schema: StructType | None = None
 
     def _read(self, paths: list[str]) -> DataFrame:
@@ -41,7 +46,10 @@ class Ledger:
         with, learned once, so no schema-inference job runs per read."""
         if self._schema is None:
             self._schema = self.spark.read.parquet(paths[0]).select(*self.keys, *self.measures).schema
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        reader = self.spark.read.schema(self._schema)
+        if self.split_by:
+            reader = reader.option("basePath", paths[0].rsplit("/", 1)[0])
+        return reader.parquet(*paths).select(*self.keys, *self.measures)
 
     @property
     def entries_path(self) -> str:
@@ -58,7 +66,7 @@ class Ledger:
         rows = increments.select(*self.keys, *self.measures)
         if self._schema is None:
             self._schema = rows.schema
-        rows.write.mode("overwrite").parquet(f"{self.entries_path}/run={run_id}")
+        rows.write.mode("overwrite").partitionBy(*self.split_by).parquet(f"{self.entries_path}/run={run_id}")
 
     def increments(self, run_id: str) -> DataFrame:
         """The increments one run recorded."""
@@ -122,6 +130,6 @@ class Ledger:
         types = {f.name: f.dataType for f in union.schema.fields}
         # Snapshots keep the increments' types, so one schema reads both.
         sums = [F.sum(m).cast(types[m]).alias(m) for m in self.measures]
-        union.groupBy(*self.keys).agg(*sums).write.parquet(f"{version}/data")
+        union.groupBy(*self.keys).agg(*sums).write.partitionBy(*self.split_by).parquet(f"{version}/data")
         self.spark.createDataFrame([(r,) for r in runs], "run_id string").write.parquet(f"{version}/folded")
         return version

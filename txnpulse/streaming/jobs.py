@@ -35,7 +35,7 @@ from txnpulse.sinks.kv_store import (
     topup_month_entries,
 )
 from txnpulse.sinks.ledger import Ledger
-from txnpulse.sinks.sql_table import HourMoneyTable
+from txnpulse.sinks.sql_table import HourMoneyTable, ProvinceTables
 from txnpulse.streaming.runner import (
     BatchHook,
     BatchLog,
@@ -98,8 +98,8 @@ class _DeltaJob:
 class RechargeMonitor(_DeltaJob):
     """Recharge monitoring: filter, decode and enrich each batch once, then
     keep the (province, minute) totals from which all seven recharge metrics
-    derive; write day and minute hashes to the key-value store, hour totals
-    to the SQL table, and publish the two top-ten rankings."""
+    derive; write day and minute hashes to the key-value store, hour and
+    province totals to the SQL tables, and publish the two top-ten rankings."""
 
     def __init__(self, spark: SparkSession, folder: str, provinces: DataFrame,
                  store_dump: DataFrame | None = None, hour_money: DataFrame | None = None,
@@ -111,6 +111,7 @@ class RechargeMonitor(_DeltaJob):
         self.grain = Ledger(spark, f"{self.folder}/grain", M.RECHARGE_GRAIN_KEYS, ["orders", "successes", "money"])
         self.store = KeyValueStore(spark, f"{self.folder}/store", store_dump) if store_dump is not None else None
         self.hours = HourMoneyTable(spark, f"{self.folder}/hour_money", hour_money) if hour_money is not None else None
+        self.province_tables = ProvinceTables(spark, f"{self.folder}/province_tables") if hour_money is not None else None
         self.key_prefix = key_prefix
         self.rankings = LatestTable(spark, f"{self.folder}/rankings", ["ranking", "rank"])
 
@@ -131,6 +132,7 @@ class RechargeMonitor(_DeltaJob):
             )
         if self.hours is not None:
             self.hours.upsert(metrics["hourly_volume"], rid)
+            self.province_tables.upsert(metrics, rid)
         # Both rankings are recomputed over cumulative totals (never over
         # one batch) and published together in one write.
         rates = M.recharge_metrics_from_grain(self.grain.totals())["success_rate"].cache()
