@@ -2,12 +2,16 @@
 each, and the final totals equal the batch queries over the whole feed,
 also after a stop and after a failure between writing and committing."""
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from tests.compare import normalize
 from txnpulse.operators import metrics as M
 from txnpulse.plans import inputs as I
 from txnpulse.plans import stores
+from txnpulse.plans.streams import unique_orders
+from txnpulse.schemas import FEED_SCHEMA
 from txnpulse.sources.feeds import feed_stream
 from txnpulse.streaming.jobs import RechargeMonitor, RunningTotals, ShopOrderJob, TopupMonitor, offset_report
 from txnpulse.streaming.runner import run_to_end
@@ -137,3 +141,28 @@ def test_command_line_job_runs_once(spark, data_dir, scratch):
           "--work", scratch])
     job = ShopOrderJob(spark, scratch, I.ip_ranges(spark, folder).table)
     assert same(job.metric("daily_revenue"), M.order_daily_revenue(I.order_facts(spark, folder)))
+
+
+def test_each_order_counts_once_in_any_order_of_arrival(spark, data_dir, scratch):
+    # Made-up messages: a failure that later succeeds, a fee that rises, and a success repeated as a failure.
+    told = [("202603010102030001", "9999", None), ("202603010102030001", "0000", "5.00"), ("202603010102030001", "0000", "4.00"),
+            ("202603010102030002", "0000", "1.00"), ("202603010102030002", "0000", "1.50"), ("202603010102030002", "0001", None),
+            ("202603010102030003", "0001", None), ("202603020102030004", "0000", "-2.00"), ("202603010102030001", "0000", "5.00")]
+    value = [f'{{"serviceName":"reChargeNotifyReq","requestId":"{i}","bussinessRst":"{code}","chargefee":"{fee}"}}' for i, code, fee in told]
+    want = [("20260301", 3, 2, Decimal("6.50"), 5), ("20260302", 1, 1, Decimal("-2.00"), 0)]
+    for turn, order in enumerate((range(9), range(8, -1, -1), (4, 0, 7, 3, 8, 1, 6, 2, 5))):
+        path, fired = f"{scratch}/{turn}", []
+        for n, at in enumerate(order):
+            spark.createDataFrame([("t", 0, at, None, None, value[at])], FEED_SCHEMA).coalesce(1).write.parquet(f"{path}/in/{n}")
+
+        def fail_once(batch_id):
+            if batch_id == 4 and not fired:
+                fired.append(batch_id)
+                raise RuntimeError("made-up failure for the test")
+
+        try:
+            unique_orders(spark, "", feed_stream(spark, f"{path}/in/*", 1), f"{path}/job", on_batch_written=fail_once)
+        except Exception:
+            pass
+        job = unique_orders(spark, "", feed_stream(spark, f"{path}/in/*", 1), f"{path}/job")
+        assert fired and sorted(tuple(r) for r in job.totals().collect()) == want

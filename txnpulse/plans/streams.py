@@ -28,7 +28,7 @@ from txnpulse.streaming.jobs import (
     _valid,
     offset_report,
 )
-from txnpulse.streaming.runner import run_to_end
+from txnpulse.streaming.runner import run_all, run_to_end
 from txnpulse.streaming.store_jobs import (
     ORDER_KEYS,
     RECHARGE_KEYS,
@@ -39,6 +39,7 @@ from txnpulse.streaming.store_jobs import (
     stored_shares,
     topup_shares,
 )
+from txnpulse.streaming.unique_orders import UniqueOrders
 
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -202,6 +203,18 @@ def offset_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return log.read().select("topic", "topic_partition", "from_offset", "until_offset", "records")
 
 
+def unique_orders(spark: SparkSession, folder: str, stream: DataFrame | None = None, work: str | None = None, **kwargs) -> UniqueOrders:
+    """Run the job that counts each recharge order once, to the end of its feed."""
+    job = UniqueOrders(spark, work or new_run_folder(spark, "unique-orders"), **kwargs)
+    run_all(job.start(parse_recharge(recharge_filter(stream if stream is not None else _stream(spark, folder, "recharge_feed")))))
+    return job
+
+
+def recharge_unique_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily recharge totals in which each order counts once, however often it was reported."""
+    return unique_orders(spark, folder).totals()
+
+
 LIVE_FEEDS = {"recharge": "recharge_feed", "topup": "topup_feed", "orders": "order_feed"}
 
 
@@ -237,14 +250,7 @@ def live_store(spark: SparkSession, folder: str, work: str | None = None, stream
     started = []
     for name in LIVE_FEEDS:
         started += start_store_job(spark, folder, name, store, work, (streams or {}).get(name), key_prefix, None, on_batch_written)[1]
-    failed = []
-    for query in started:
-        try:
-            run_to_end(query)
-        except Exception as error:
-            failed.append(error)
-    if failed:
-        raise failed[0]
+    run_all(started)
     return store
 
 

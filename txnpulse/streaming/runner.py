@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -185,6 +186,13 @@ def start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
+def start_quarantine(parsed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each message with a reject reason once to ``<folder>/rejects``."""
+    rejects = parsed.where("reject_reason is not null").select("topic_partition", "record_offset", "value", "reject_reason")
+    writer = rejects.writeStream.format("parquet").option("path", f"{folder}/rejects").option("checkpointLocation", f"{folder}/rejects-checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
@@ -192,3 +200,14 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if error is not None:
         raise error
     return query
+
+
+def run_all(queries: list[StreamingQuery]) -> None:
+    """Wait for several ``availableNow`` queries; then re-raise the first failure, if any."""
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            pass
+    for query in queries:
+        run_to_end(query)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnpulse.schemas import STORE_VALUE
-from txnpulse.streaming.runner import BatchHook, start, use_rocksdb_state
+from txnpulse.streaming.runner import BatchHook, start, start_quarantine, use_rocksdb_state
 
 # Fields of the hashes; the last stands for the value of a key without fields.
 SUMMED = ["orders", "success", "money", "count", "scalar"]
@@ -112,10 +112,3 @@ class StoreJob:
 
     def rejects(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rejects")
-
-
-def start_quarantine(parsed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write each message with a reject reason once to ``<folder>/rejects``."""
-    rejects = parsed.where("reject_reason is not null").select("topic_partition", "record_offset", "value", "reject_reason")
-    writer = rejects.writeStream.format("parquet").option("path", f"{folder}/rejects").option("checkpointLocation", f"{folder}/rejects-checkpoint")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
