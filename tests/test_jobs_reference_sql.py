@@ -14,6 +14,7 @@ CASES = {
     "topup_monitor_job": (streams.topup_monitor_job, "topup_monitor_job"),
     "shop_order_job": (streams.shop_order_job, "shop_order_job"),
     "recharge_unique_orders_job": (streams.recharge_unique_orders_job, "recharge_unique_orders_job"),
+    "fact_archive_job": (streams.fact_archive_job, "fact_archive_job"),
     "recharge_overview_stream": (streams.recharge_overview_stream, "recharge_daily_overview"),
     "province_hourly_volume_stream": (streams.province_hourly_volume_stream, "province_hourly_volume"),
     "top_provinces_stream": (streams.top_provinces_stream, "top_provinces"),

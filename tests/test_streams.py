@@ -10,7 +10,7 @@ from tests.compare import normalize
 from txnpulse.operators import metrics as M
 from txnpulse.plans import inputs as I
 from txnpulse.plans import stores
-from txnpulse.plans.streams import unique_orders
+from txnpulse.plans.streams import LIVE_FEEDS, fact_archives, unique_orders
 from txnpulse.schemas import FEED_SCHEMA
 from txnpulse.sources.feeds import feed_stream
 from txnpulse.streaming.jobs import RechargeMonitor, RunningTotals, ShopOrderJob, TopupMonitor, offset_report
@@ -166,3 +166,34 @@ def test_each_order_counts_once_in_any_order_of_arrival(spark, data_dir, scratch
             pass
         job = unique_orders(spark, "", feed_stream(spark, f"{path}/in/*", 1), f"{path}/job")
         assert fired and sorted(tuple(r) for r in job.totals().collect()) == want
+
+
+def test_archive_neither_loses_nor_doubles_facts(spark, data_dir, scratch):
+    folder, fired = f"{data_dir}/odd", []
+    for name, feed in LIVE_FEEDS.items():
+        land(spark, folder, feed, f"{scratch}/{name}", pieces=3)
+
+    def fail_once(batch_id):
+        if batch_id == 1 and not fired:
+            fired.append(batch_id)
+            raise RuntimeError("made-up failure for the test")
+
+    def run(hook=None):
+        return fact_archives(spark, folder, f"{scratch}/work", {name: feed_stream(spark, f"{scratch}/{name}/*", 1) for name in LIVE_FEEDS}, hook)
+
+    try:
+        run(fail_once)
+    except Exception:
+        pass
+    archives = run()
+    assert fired
+    want = {"recharge": I.recharge_facts(spark, folder), "topup": I.topup_facts(spark, folder), "orders": I.located_orders(spark, folder)}
+    for name, facts in want.items():
+        kept = archives[name].facts()
+        assert set(facts.columns) <= set(kept.columns)
+        assert same(facts, kept)
+        day = kept.select("day").first().day
+        one_day = kept.where(F.col("day") == day)
+        assert 0 < one_day.count() < kept.count()
+        assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().toString()
+        assert archives[name].rejects().count() > 0

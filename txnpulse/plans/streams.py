@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from txnpulse.config import broadcast_if_small, new_run_folder, use_utc
 from txnpulse.operators import metrics as M
-from txnpulse.operators.orders import ORDER_FACT_COLUMNS, geolocate, parse_orders
+from txnpulse.operators.orders import ORDER_FACT_COLUMNS, geolocate, parse_orders, range_lookup_table
 from txnpulse.operators.recharge import RECHARGE_FACT_COLUMNS, enrich_province, parse_recharge, recharge_filter
 from txnpulse.operators.topup import TOPUP_FACT_COLUMNS, parse_topup
 from txnpulse.plans import inputs as I
 from txnpulse.sinks.kv_store import with_prefixes
 from txnpulse.sinks.live_store import FolderStore
 from txnpulse.sources.feeds import feed_stream, store_dump_stream
+from txnpulse.streaming.archive import FactArchive
 from txnpulse.streaming.jobs import (
     RechargeMonitor,
     RunningTotals,
@@ -258,3 +259,33 @@ def live_store_job(spark: SparkSession, folder: str) -> DataFrame:
     """What readers of the live store see after the recharge, top-up and shop jobs have read their feeds."""
     kept = with_prefixes(live_store(spark, folder).content(), RECHARGE_KEYS + TOPUP_KEYS + ORDER_KEYS)
     return kept.withColumn("value", F.col("value").cast("double"))
+
+
+def fact_archives(spark: SparkSession, folder: str, work: str | None = None, streams: dict[str, DataFrame] | None = None,
+                  on_batch_written=None) -> dict[str, FactArchive]:
+    """Archive the ``recharge``, ``topup`` and ``orders`` feeds side by side until they are read."""
+    use_utc(spark)
+    work = work or new_run_folder(spark, "fact-archive")
+    provinces, ranges = I.provinces(spark, folder).table, I.ip_ranges(spark, folder).table
+    provinces, ranges = broadcast_if_small(provinces), broadcast_if_small(range_lookup_table(ranges))
+    steps = {
+        "recharge": (lambda batch: parse_recharge(recharge_filter(batch)), lambda facts: enrich_province(facts, provinces, checked=True)),
+        "topup": (parse_topup, lambda facts: facts),
+        "orders": (parse_orders, lambda facts: geolocate(facts, ranges, checked=True)),
+    }
+    archives = {name: FactArchive(spark, f"{work}/{name}", parse, finish, on_batch_written) for name, (parse, finish) in steps.items()}
+    arriving = {name: (streams or {}).get(name) for name in archives}
+    run_all([archive.start(arriving[name] if arriving[name] is not None else _stream(spark, folder, LIVE_FEEDS[name]))
+             for name, archive in archives.items()])
+    return archives
+
+
+def fact_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived recharge, top-up and order with its day, amount and place."""
+    archives = fact_archives(spark, folder)
+    parts = []
+    for name, source, amount, place in (("recharge", "recharge", "fee", F.col("province")), ("topup", "topup", "amount", F.lit(None).cast("string")),
+                                        ("orders", "order", "amount", F.col("region"))):
+        parts.append(archives[name].facts().select(F.lit(source).alias("source"), "topic_partition", "record_offset", "event_time", "day",
+                                                   F.col(amount).alias("amount"), place.alias("place")))
+    return parts[0].union(parts[1]).union(parts[2])
