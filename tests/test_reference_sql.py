@@ -16,7 +16,7 @@ BATCH_QUERIES = [n for n in reference_queries() if hasattr(batch, n + "_query")
 
 
 def test_every_batch_query_has_reference_sql():
-    assert len(BATCH_QUERIES) == 40
+    assert len(BATCH_QUERIES) == 44
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -17,6 +17,11 @@ class Decoded(NamedTuple):
     rejects: DataFrame
 
 
+def message_columns(feed: DataFrame) -> list[str]:
+    """What a parsed row keeps of its message: position, text, and time of arrival if the feed has it."""
+    return [name for name in ("topic_partition", "record_offset", "record_ts", "value") if name != "record_ts" or name in feed.columns]
+
+
 def split_parsed(parsed: DataFrame, fact_columns: list) -> Decoded:
     """Separate a frame carrying ``reject_reason`` into facts and rejects."""
     facts = parsed.where(F.col("reject_reason").isNull()).select(*fact_columns)

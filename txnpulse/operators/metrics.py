@@ -78,6 +78,15 @@ def province_success_rate(facts: DataFrame) -> DataFrame:
     )
 
 
+def province_daily_success_rate(facts: DataFrame) -> DataFrame:
+    """Per province and day: orders, successes and the success percentage."""
+    return (
+        facts.groupBy("province", "day")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("success")).alias("successes"))
+        .withColumn("success_rate", _rate("successes", "orders"))
+    )
+
+
 def top_k(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     """The first ``k`` rows in a total order, numbered from 1.
 
@@ -215,6 +224,33 @@ def order_region_revenue(located: DataFrame) -> DataFrame:
     return located.groupBy("region").agg(F.sum("amount").alias("money"))
 
 
+def order_region_category_revenue(located: DataFrame) -> DataFrame:
+    """Shop revenue per region and category; unlocated orders have a null region."""
+    return located.groupBy("region", "category").agg(F.sum("amount").alias("money"))
+
+
+def rejects_by_day(parsed: DataFrame) -> DataFrame:
+    """Rejected messages per reason and UTC day of arrival (``yyyyMMdd``)."""
+    use_utc(parsed.sparkSession)
+    day = F.date_format("record_ts", "yyyyMMdd").alias("broker_day")
+    return parsed.where("reject_reason is not null").groupBy(day, "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+def lateness_profile(facts: DataFrame) -> DataFrame:
+    """How late the facts of each ``source`` arrive, in whole hours rounded down.
+
+    ``share_within`` is the share of a source's facts with that delay or less: a
+    total that waits so many hours more before it drops old state misses the
+    rest.  A negative delay means that the sender's clock runs ahead.
+    """
+    late = F.unix_micros("record_ts") - F.unix_micros("event_time")
+    hour = F.lit(3_600_000_000)
+    hours = F.call_function("div", late - F.pmod(late, hour), hour).alias("delay_hours")
+    counts = facts.groupBy("source", hours).agg(F.count(F.lit(1)).alias("facts"))
+    of_source = Window.partitionBy("source")
+    return counts.withColumn("share_within", F.sum("facts").over(of_source.orderBy("delay_hours")) / F.sum("facts").over(of_source))
+
+
 def revenue_reconcile(daily: DataFrame, regional: DataFrame) -> DataFrame:
     """One row proving the region lookup neither lost nor doubled an order.
 

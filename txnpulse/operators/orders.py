@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnpulse.config import broadcast_if_small, use_utc
 from txnpulse.functions.parsing import compact_minute_instant, ipv4_to_number, money_cents
-from txnpulse.operators.decoded import Decoded, split_parsed
+from txnpulse.operators.decoded import Decoded, message_columns, split_parsed
 from txnpulse.sources.dictionaries import BUCKET_BITS, explode_buckets
 
 ORDER_FACT_COLUMNS = [
@@ -38,9 +38,7 @@ def parse_orders(feed: DataFrame) -> DataFrame:
         .when(amount.isNull(), F.lit("bad_amount"))
     )
     return feed.select(
-        "topic_partition",
-        "record_offset",
-        "value",
+        *message_columns(feed),
         event_time.alias("event_time"),
         F.substring(order_time, 1, 8).alias("day"),
         F.get(parts, 1).alias("ip"),

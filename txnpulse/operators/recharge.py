@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from txnpulse.config import broadcast_if_small
 from txnpulse.functions.parsing import compact_minute_instant, json_object, money_cents
-from txnpulse.operators.decoded import Decoded, split_parsed
+from txnpulse.operators.decoded import Decoded, message_columns, split_parsed
 from txnpulse.schemas import MONEY, RECHARGE_JSON_SCHEMA
 
 # The service name of a recharge notification.
@@ -73,7 +73,8 @@ def parse_recharge(kept: DataFrame) -> DataFrame:
     plan holds exactly one ``from_json`` per message.
     """
     j = json_object(F.col("value"), RECHARGE_JSON_SCHEMA)
-    parsed = kept.select("topic_partition", "record_offset", "value", F.explode(j).alias("j"))
+    message = message_columns(kept)
+    parsed = kept.select(*message, F.explode(j).alias("j"))
     request_id = F.col("j.requestId")
     minute = F.substring(request_id, 1, 12)
     event_time = compact_minute_instant(minute)
@@ -86,9 +87,7 @@ def parse_recharge(kept: DataFrame) -> DataFrame:
         .when(success & fee.isNull(), F.lit("bad_fee"))
     )
     return parsed.select(
-        "topic_partition",
-        "record_offset",
-        "value",
+        *message,
         request_id.alias("request_id"),
         F.col("j.provinceCode").alias("province_code"),
         F.coalesce(success, F.lit(False)).alias("success"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnpulse.functions.parsing import finite_double, iso_instant, json_object, money_cents
-from txnpulse.operators.decoded import Decoded, split_parsed
+from txnpulse.operators.decoded import Decoded, message_columns, split_parsed
 from txnpulse.schemas import TOPUP_JSON_SCHEMA
 
 TOPUP_FACT_COLUMNS = [
@@ -36,7 +36,8 @@ def parse_topup(feed: DataFrame) -> DataFrame:
     not finite become null.
     """
     j = json_object(F.col("value"), TOPUP_JSON_SCHEMA)
-    parsed = feed.select("topic_partition", "record_offset", "value", F.explode(j).alias("j"))
+    message = message_columns(feed)
+    parsed = feed.select(*message, F.explode(j).alias("j"))
     phone = F.col("j.phoneNum")
     amount = money_cents(F.trim(F.col("j.money")))
     event_time = iso_instant(F.col("j.date"))
@@ -47,9 +48,7 @@ def parse_topup(feed: DataFrame) -> DataFrame:
         .when(event_time.isNull(), F.lit("bad_date"))
     )
     return parsed.select(
-        "topic_partition",
-        "record_offset",
-        "value",
+        *message,
         F.col("j.openid").alias("open_id"),
         phone.alias("phone"),
         amount.alias("amount"),

@@ -259,3 +259,27 @@ def feed_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("rows") / F.col("messages")).alias("share"),
         )
     )
+
+
+def province_daily_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return M.province_daily_success_rate(I.recharge_facts(spark, folder))
+
+
+def order_region_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return M.order_region_category_revenue(I.located_orders(spark, folder))
+
+
+def recharge_rejects_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected recharge messages per reason and day of arrival."""
+    return M.rejects_by_day(decode_recharge(recharge_filter(I.feed(spark, folder, "recharge_feed"))).parsed)
+
+
+def feed_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late recharges, top-ups and orders reach the broker."""
+    decoded = {
+        "recharge": decode_recharge(recharge_filter(I.feed(spark, folder, "recharge_feed"))),
+        "topup": decode_topup(I.feed(spark, folder, "topup_feed")),
+        "order": decode_orders(I.feed(spark, folder, "order_feed")),
+    }
+    parts = [d.parsed.where("reject_reason is null").select(F.lit(source).alias("source"), "record_ts", "event_time") for source, d in decoded.items()]
+    return M.lateness_profile(parts[0].union(parts[1]).union(parts[2]))
