@@ -15,6 +15,7 @@ CASES = {
     "shop_order_job": (streams.shop_order_job, "shop_order_job"),
     "recharge_unique_orders_job": (streams.recharge_unique_orders_job, "recharge_unique_orders_job"),
     "fact_archive_job": (streams.fact_archive_job, "fact_archive_job"),
+    "word_count_from_latest": (streams.word_count_from_latest, "word_count_from_latest"),
     "recharge_overview_stream": (streams.recharge_overview_stream, "recharge_daily_overview"),
     "province_hourly_volume_stream": (streams.province_hourly_volume_stream, "province_hourly_volume"),
     "top_provinces_stream": (streams.top_provinces_stream, "top_provinces"),

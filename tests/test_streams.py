@@ -2,6 +2,7 @@
 each, and the final totals equal the batch queries over the whole feed,
 also after a stop and after a failure between writing and committing."""
 
+from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.compare import normalize
 from txnpulse.operators import metrics as M
 from txnpulse.plans import inputs as I
 from txnpulse.plans import stores
-from txnpulse.plans.streams import LIVE_FEEDS, fact_archives, unique_orders
+from txnpulse.plans.streams import LIVE_FEEDS, fact_archives, token_totals, unique_orders, words_from_latest
 from txnpulse.schemas import FEED_SCHEMA
 from txnpulse.sources.feeds import feed_stream
 from txnpulse.streaming.jobs import RechargeMonitor, RunningTotals, ShopOrderJob, TopupMonitor, offset_report
@@ -197,3 +198,28 @@ def test_archive_neither_loses_nor_doubles_facts(spark, data_dir, scratch):
         assert 0 < one_day.count() < kept.count()
         assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().toString()
         assert archives[name].rejects().count() > 0
+
+
+def test_start_at_the_end_of_a_topic_stays_fixed(spark, scratch):
+    arrived = [datetime(2026, 3, day, tzinfo=timezone.utc) for day in (14, 15, 16, 17, 18)]
+    message = lambda partition, offset, when, text: ("t", partition, offset, when, None, text)
+    early = [message(0, 5, arrived[0], "old"), message(0, 9, arrived[1], "old words"), message(0, 10, arrived[2], "new words")]
+    later = [message(0, 11, arrived[3], "new"), message(1, 0, arrived[3], "other partition")]
+
+    def run(rows, part, first_start):
+        spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{scratch}/in/{part}")
+        held = spark.read.schema(FEED_SCHEMA).parquet(f"{scratch}/in/*")
+        job = words_from_latest(spark, held, feed_stream(spark, f"{scratch}/in/*"), f"{scratch}/job", first_start, show_rows=10)
+        return {r.token: r.occurrences for r in job.result().collect()}
+
+    assert run(early, 0, arrived[2]) == {"new": 1, "words": 1}
+    # After a restart the saved start counts, not a later end of the topic.
+    assert run(later, 1, arrived[4]) == {"new": 2, "words": 1, "other": 1, "partition": 1}
+
+
+def test_word_count_prints_ten_rows_of_each_batch(spark, scratch, capsys):
+    spark.createDataFrame([("t", 0, n, None, None, f"word{n}") for n in range(15)], FEED_SCHEMA).write.parquet(f"{scratch}/in")
+    job = token_totals(spark, feed_stream(spark, f"{scratch}/in"), f"{scratch}/job", show_rows=10)
+    printed = capsys.readouterr().out
+    assert printed.count("|word") == 10 and "only showing top 10 rows" in printed
+    assert job.result().count() == 15

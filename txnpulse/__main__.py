@@ -15,6 +15,7 @@ where Parquet files land (``--feed``).  Outputs and the checkpoint live in
 from __future__ import annotations
 
 import argparse
+from datetime import datetime, timezone
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,7 @@ from txnpulse.plans import inputs as I
 from txnpulse.plans.streams import LIVE_FEEDS, start_store_job
 from txnpulse.sinks.live_store import ClientStore, FolderStore
 from txnpulse.sinks.topic import publish_log_file
-from txnpulse.sources.feeds import feed_stream, topic_stream
+from txnpulse.sources.feeds import after_start, feed_stream, fixed_start, read_feed, topic_stream
 from txnpulse.streaming.jobs import RechargeMonitor, RunningTotals, ShopOrderJob, TopupMonitor, offset_report
 
 STORE_JOBS = [f"store-{name}" for name in LIVE_FEEDS]
@@ -45,17 +46,20 @@ def parse_args(argv=None) -> argparse.Namespace:
                    help="cap per micro-batch: offsets over all partitions (broker) or files (folder)")
     p.add_argument("--key-prefix", default="", help="text put before every store key")
     p.add_argument("--start", default="earliest", choices=["earliest", "latest"],
-                   help="where a job without a checkpoint starts in a topic")
+                   help="whether a job that never ran before reads what the feed already holds")
     p.add_argument("--client", help="function that makes a store client, as package.module:function (store jobs)")
     p.add_argument("--log", help="log file or folder to publish (publish-log)")
     return p.parse_args(argv)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace):
+def _stream(spark: SparkSession, args: argparse.Namespace, work: str):
     if args.bootstrap:
         cores = spark.sparkContext.defaultParallelism
         return topic_stream(spark, args.bootstrap, [args.topic], args.start, args.max_per_trigger, min_partitions=cores)
-    return feed_stream(spark, args.feed, args.max_per_trigger)
+    stream = feed_stream(spark, args.feed, args.max_per_trigger)
+    if args.start == "latest":
+        stream = after_start(stream, fixed_start(read_feed(spark, args.feed), datetime.now(timezone.utc), work))
+    return stream
 
 
 def main(argv=None) -> None:
@@ -67,7 +71,7 @@ def main(argv=None) -> None:
     if args.job == "publish-log":
         publish_log_file(spark, args.log, args.topic, folder=work, bootstrap_servers=args.bootstrap)
         return
-    stream = _stream(spark, args)
+    stream = _stream(spark, args, work)
     if args.job in STORE_JOBS:
         if args.client:
             store = ClientStore(resolve_name(args.client), args.key_prefix)

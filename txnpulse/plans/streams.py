@@ -8,6 +8,8 @@ folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from txnpulse.operators.topup import TOPUP_FACT_COLUMNS, parse_topup
 from txnpulse.plans import inputs as I
 from txnpulse.sinks.kv_store import with_prefixes
 from txnpulse.sinks.live_store import FolderStore
-from txnpulse.sources.feeds import feed_stream, store_dump_stream
+from txnpulse.sources.feeds import after_start, feed_stream, fixed_start, store_dump_stream
 from txnpulse.streaming.archive import FactArchive
 from txnpulse.streaming.jobs import (
     RechargeMonitor,
@@ -197,6 +199,27 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return token_totals(spark, _stream(spark, folder, "text_feed"), show_rows=10).result()
 
 
+# Messages that arrived before this moment are left out by default.
+FIRST_START = datetime(2026, 3, 16, tzinfo=timezone.utc)
+
+
+def words_from_latest(spark: SparkSession, feed: DataFrame, stream: DataFrame, work: str, first_start: datetime = FIRST_START,
+                      **kwargs) -> RunningTotals:
+    """Count the tokens of messages that arrive after the job first starts, as ``first_start`` says.
+
+    ``feed`` is what the topic holds at that time.  Restarted with the same
+    ``work`` folder, the job goes on from its saved position.
+    """
+    use_utc(spark)
+    return token_totals(spark, after_start(stream, fixed_start(feed, first_start, work)), work, **kwargs)
+
+
+def word_count_from_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of the messages that arrived after the job's first start."""
+    work = new_run_folder(spark, "words-from-latest")
+    return words_from_latest(spark, I.feed(spark, folder, "text_feed"), _stream(spark, folder, "text_feed"), work).result()
+
+
 def offset_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch and partition: the offset range read and its size."""
     query, log = offset_report(spark, new_run_folder(spark, "offset-report"), _stream(spark, folder, "text_feed"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnpulse.config import local_path
+from txnpulse.config import local_path, path_exists
 from txnpulse.schemas import FEED_SCHEMA, STORE_SCHEMA
 
 ENVELOPE_COLUMNS = ["topic", "topic_partition", "record_offset", "record_ts", "msg_key", "value"]
@@ -49,6 +50,29 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(_stream_glob(path))
 
 
+def fixed_start(feed: DataFrame, moment: datetime, folder: str) -> DataFrame:
+    """Where a job that starts at ``moment`` begins in each partition, found once and kept in ``<folder>/start``.
+
+    One row per partition with messages before the moment: the offset of the
+    last of them.  A job restarted with the same folder gets the same rows, so
+    messages that arrived while it was down are read.
+    """
+    spark, path = feed.sparkSession, f"{folder.rstrip('/')}/start"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        before = feed.where(F.col("record_ts") < F.lit(moment))
+        last = before.groupBy("topic", "topic_partition").agg(F.max("record_offset").alias("last_offset"))
+        last.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema("topic string, topic_partition int, last_offset long").parquet(path)
+
+
+def after_start(stream: DataFrame, start: DataFrame) -> DataFrame:
+    """Messages beyond the start of their partition; a partition without a start is read whole."""
+    named = start.select("topic", "topic_partition", F.col("last_offset").alias("_last"))
+    # One row per partition of a topic, so every task can hold them all.
+    joined = stream.join(F.broadcast(named), ["topic", "topic_partition"], "left")
+    return joined.where("_last is null or record_offset > _last").select(*stream.columns)
+
+
 def store_dump_stream(spark: SparkSession, path: str) -> DataFrame:
     """A key-value store's dump as a stream, all of it in the first micro-batch."""
     return spark.readStream.schema(STORE_SCHEMA).parquet(_stream_glob(path))

@@ -260,7 +260,7 @@ class RunningTotals:
     ``complete`` mode emits every key.  Each batch's rows are written under
     its batch id, and the newest value per key is the running total.  In
     update mode the written batches are folded into a snapshot every
-    ``compact_every`` batches.
+    ``compact_every`` batches; in complete mode only the last few are kept.
     """
 
     compact_every = 100
@@ -283,9 +283,13 @@ class RunningTotals:
         if self.finish is not None:
             rows = self.finish(rows)
         if self.show_rows:
+            rows = rows.persist()
             rows.show(self.show_rows, truncate=False)
         self.table.write(rows, batch_id)
-        if self.output_mode == "update" and self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+        rows.unpersist()
+        if self.output_mode == "complete":
+            self.table.keep_newest()
+        elif self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             self.table.compact(batch_id)
         if self.on_batch_written is not None:
             self.on_batch_written(batch_id)
