@@ -94,24 +94,41 @@ def _list_column(rows: np.ndarray) -> pa.ListArray:
 
 
 def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, and for non-empty sets a ``digest``, the ``signature``, its ``bands`` and the ``parity``."""
+    """``doc_id``, ``n_shingles``, and for non-empty sets a ``digest`` and the ``bands`` of the signature."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop, data, offsets in text_slices(batch.column("text")):
                 hashes, bounds = shingle_sets(data, offsets, size)
-                found = signatures(hashes, bounds)
-                count, empty = np.diff(bounds), np.diff(bounds) == 0
+                found, count = signatures(hashes, bounds), np.diff(bounds)
                 keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(count), BANDS))
                 for row in range(BAND_ROWS):
                     keys = mix(keys + found[:, row::BAND_ROWS])
                 digests = [hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest() if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, stop - first), pa.array(count, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array([None if e else s.tobytes() for e, s in zip(empty, found)], pa.binary()), _list_column(keys), _list_column(parities(hashes, bounds))],
-                    names=["doc_id", "n_shingles", "digest", "signature", "bands", "parity"])
+                    [batch.column("doc_id").slice(first, stop - first), pa.array(count, pa.int64()), pa.array(digests, pa.binary()), _list_column(keys)],
+                    names=["doc_id", "n_shingles", "digest", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>, parity array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, digest binary, bands array<long>")
+
+
+def _signed(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, the whole ``signature`` and the ``parity`` of each text.
+
+    They take far more room than bands, so they are worked out only for texts
+    that share a band with another.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, stop, data, offsets in text_slices(batch.column("text")):
+                hashes, bounds = shingle_sets(data, offsets, size)
+                found = pa.array([row.tobytes() for row in signatures(hashes, bounds)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, stop - first), pa.array(np.diff(bounds), pa.int64()), found, _list_column(parities(hashes, bounds))],
+                    names=["doc_id", "n_shingles", "signature", "parity"])
+
+    return docs.mapInArrow(read, "doc_id long, n_shingles long, signature binary, parity array<long>")
 
 
 def _in_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -179,14 +196,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     classes = texts.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     classes = written(classes, "shingle-classes")
     chosen = texts.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    in_bands = chosen.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    in_bands = chosen.select("doc_id", F.explode("bands").alias("band"))
 
     bands = in_bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     buckets = written(in_bands.join(bands, "band"), "bands")
     least = percent / 100 - SIGNATURE_SLACK
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = written(_signed(_in_pairs(own, buckets.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))), shingle_words), "signatures")
 
     def links(pairs: DataFrame) -> DataFrame:
-        like = written(_like_signatures(written(pairs.distinct(), "text-pairs"), texts, least), "like-signatures")
+        like = written(_like_signatures(written(pairs.distinct(), "text-pairs"), signed, least), "like-signatures")
         return _confirmed(like, docs, shingle_words, percent)
 
     first_links = written(links(buckets.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))), "text-links")
@@ -194,8 +213,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
     grouped = buckets.where("n > 2").join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = written(grouped.where("doc_id <> first").join(mixed, "band").select("band", "doc_id", "n_shingles", "component"), "texts-apart")
-    parity = _in_pairs(texts.select("doc_id", "parity"), apart.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")))
+    apart = written(grouped.where("doc_id <> first").join(mixed, "band").select("band", "doc_id", "component"), "texts-apart")
+    parity = _in_pairs(signed.select("doc_id", "n_shingles", "parity"), apart.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")))
     apart = written(apart.join(parity, "doc_id"), "texts-apart")
     one, other = (apart.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component", "parity"))) for side in "ab")
     unlike = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_LONGS))
