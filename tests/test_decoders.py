@@ -262,3 +262,18 @@ def test_reconcile_shows_a_doubled_order(spark):
     (right,) = M.revenue_reconcile(M.order_daily_revenue(orders), M.order_region_revenue(located)).collect()
     (doubled,) = M.revenue_reconcile(M.order_daily_revenue(orders), M.order_region_revenue(located.union(located))).collect()
     assert right.matched and not doubled.matched
+
+
+def test_json_fields_of_several_levels_and_disguised_texts(spark):
+    # Made-up texts: numbers inside a field's own objects, numbers as keys, and text that closes the object early.
+    wrap = lambda phone, rest="": f'{{"phoneNum":{phone},"money":1.50,"date":"2024-01-01T00:00:00.000Z"{rest}}}'
+    texts = [
+        wrap('{"a":1.10,"b":[2.0,{"c":[3.00]}]}'), wrap("[1.10, 2]"), wrap("1.10 "), wrap('"x"', ',"deep":{"a":[[1,{"b":2}]]}'), wrap('"]"'),
+        wrap('"x"', ", 1 : 2"), wrap('"x"') + '],"complete":"yes","z":[{}', wrap('"x"') + '],"complete":"yes","value":[{}', wrap('"x"') + "," + wrap('"y"'),
+        "{" * 50_000, "[1," * 50_000,
+    ]
+    decoded = decode_topup(feed(spark, texts))
+    assert {r.record_offset: (r.phone, r.amount) for r in decoded.facts.collect()} == {
+        0: ('{"a":1.1,"b":[2.0,{"c":[3.0]}]}', Decimal("1.50")), 1: ("[1.1,2]", Decimal("1.50")), 2: ("1.10", Decimal("1.50")),
+        3: ("x", Decimal("1.50")), 4: ("]", Decimal("1.50"))}
+    assert {r.reject_reason for r in decoded.rejects.collect()} == {"not_json"}

@@ -111,12 +111,23 @@ def line_tokens(text: Column) -> Column:
     )
 
 
-# A JSON number outside strings, after everything from the last number on.
-# Possessive quantifiers keep the match linear and free of recursion.
-UNQUOTED_NUMBER = (
-    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])"
-)
+def _unquoted_number(depth: int = 4) -> str:
+    """Pattern of a field's number in a JSON object, after everything since the last one.
+
+    Numbers inside a field's own objects and lists, down to ``depth`` levels,
+    are passed over: they stay numbers there, written in their shortest form.
+    A comma or closing bracket must follow, so no number becomes a key.
+    Possessive quantifiers keep the match linear and free of recursion.
+    """
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    nested = ""
+    for _ in range(depth):
+        nested = rf'|[{{\[](?:[^"{{}}\[\]]++|{string}{nested})*+[}}\]]'
+    before = rf'\G((?:^\s*+\{{)?+(?:[^"0-9{{\[-]++|{string}{nested}|[{{\[])*+)'
+    return before + r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+
+
+UNQUOTED_NUMBER = _unquoted_number()
 
 
 def json_object(text: Column, schema: T.StructType) -> Column:
@@ -126,7 +137,7 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     no single quotes, no ``NaN``, nothing before or after it.  Numbers are
     quoted before parsing, so they keep the digits they are written with.
     The object is parsed as the only element of a list inside a larger object,
-    which leaves no place for text behind it.
+    whose keys show whether text behind it closed that list.
     """
     whole = T.StructType(
         [
@@ -136,8 +147,9 @@ def json_object(text: Column, schema: T.StructType) -> Column:
         ]
     )
     quoted = F.regexp_replace(F.concat(text, F.lit(" ")), UNQUOTED_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit('{"value":['), quoted, F.lit('],"complete":"yes"}'))
     parsed = F.from_json(
-        F.concat(F.lit('{"value":['), quoted, F.lit('],"complete":"yes"}')),
+        wrapped,
         whole,
         {
             "mode": "PERMISSIVE",
@@ -146,5 +158,7 @@ def json_object(text: Column, schema: T.StructType) -> Column:
             "allowNonNumericNumbers": "false",
         },
     )
-    one = lambda p: p["_corrupt_record"].isNull() & p["complete"].isNotNull() & (F.size(p["value"]) == 1)
+    # Only a text with a closing bracket can end the list early, so few texts are read twice.
+    alone = ~F.contains(text, F.lit("]")) | (F.size(F.json_object_keys(wrapped)) == 2)
+    one = lambda p: p["_corrupt_record"].isNull() & p["complete"].isNotNull() & (F.size(p["value"]) == 1) & alone
     return F.transform(F.array(parsed), lambda p: F.when(one(p), F.get(p["value"], F.lit(0))))
