@@ -71,6 +71,14 @@ def test_lines_equal_comparing_all_pairs(spark):
             assert r.text == want[r.doc_id]
 
 
+def test_a_text_of_very_many_lines(spark):
+    lines = [f"line number {n} of a long text" if n % 3 else "said again and again" for n in range(100_000)]
+    other = ["some other text", lines[-2], "said again and again", "its end"]
+    found = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(other))], "doc_id long, text string"), 100).collect()}
+    assert found[1].text.split("\n") == lines[:1] + [line for line in lines if line != lines[0]]
+    assert found[2].text == "some other text\nits end" and found[2].removed_lines == [1, 2]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert group_near_duplicates(empty).count() == 0

@@ -49,11 +49,11 @@ def _ranked(line: Column, rarity: Column) -> Column:
     The upper six bits hold the rarity, the others the word's hash.
     """
 
-    def number(word: Column) -> Column:
-        h = F.xxhash64(word)
+    def number(h: Column) -> Column:
         return F.shiftleft(F.get(rarity, h.bitwiseAND(WORD_BUCKETS - 1).cast("int")), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
 
-    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
+    hashes = F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.transform(hashes, number))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -166,13 +166,16 @@ def repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
     ranked = _lines(docs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words")).withColumn("size", F.size("words"))
     prefix = F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)).cast("int") + 1
     parities = [f"parity_{n}" for n in range(POSTED_LONGS)]
-    heads = written(ranked.select("doc_id", "line", F.xxhash64("words").alias("whole"), "size", *_parities(F.col("words"), POSTED_LONGS), F.slice("words", F.lit(1), prefix).alias("words")), "line-heads")
+    # Two hashes with different starts, 128 bits together, stand for a set of words.
+    whole = [F.xxhash64(F.lit(n), "words").alias(f"whole_{n}") for n in range(2)]
+    same = ["whole_0", "whole_1"]
+    heads = written(ranked.select("doc_id", "line", *whole, "size", *_parities(F.col("words"), POSTED_LONGS), F.slice("words", F.lit(1), prefix).alias("words")), "line-heads")
 
     # Lines with one set of words: all but the earliest are repeats, and only the earliest goes on.
-    earliest = heads.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "size", *parities, "words")).alias("line"), F.count("*").alias("n"))
-    earliest = written(earliest.select("whole", "n", "line.*"), "distinct-lines")
-    copied = earliest.where("n > 1").select("whole", F.col("doc_id").alias("first_doc_id"), F.col("line").alias("first_line"))
-    copies = heads.select("doc_id", "line", "whole").join(copied, "whole").where("doc_id <> first_doc_id or line <> first_line").select("doc_id", "line")
+    earliest = heads.groupBy(*same).agg(F.min(F.struct("doc_id", "line", "size", *parities, "words")).alias("line"), F.count("*").alias("n"))
+    earliest = written(earliest.select(*same, "n", "line.*"), "distinct-lines")
+    copied = earliest.where("n > 1").select(*same, F.col("doc_id").alias("first_doc_id"), F.col("line").alias("first_line"))
+    copies = heads.select("doc_id", "line", *same).join(copied, same).where("doc_id <> first_doc_id or line <> first_line").select("doc_id", "line")
 
     columns = ("doc_id", "line", *parities, "posted")
     frequent = F.shiftrightunsigned("word", 57) >= max(1, n_words // HOT_SHARE).bit_length()
@@ -199,6 +202,15 @@ def _before() -> Column:
     return (F.col("first_doc_id") < F.col("doc_id")) | (F.col("first_doc_id") == F.col("doc_id")) & (F.col("first_line") < F.col("line"))
 
 
+def _removed_by_doc(removed: DataFrame) -> DataFrame:
+    """For each document its ``removed_lines``, and 64 at a time as the bits of longs in ``blocks``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line").bitwiseAND(63))
+    blocks = removed.groupBy(F.col("doc_id").alias("of_doc"), F.shiftright("line", 6).alias("block")).agg(F.bit_or(bit).alias("bits"), F.collect_set("line").alias("lines"))
+    whole = blocks.groupBy("of_doc").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("bits"), F.max("block").alias("last"), F.sort_array(F.flatten(F.collect_list("lines"))).alias("removed_lines"))
+    every = F.transform(F.sequence(F.lit(0), "last"), lambda block: F.coalesce(F.try_element_at("bits", block), F.lit(0).cast("long")))
+    return whole.select("of_doc", "removed_lines", every.alias("blocks"))
+
+
 def remove_repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
     """Docs with the repeated lines taken out of ``text``, and their numbers in ``removed_lines``.
 
@@ -209,9 +221,11 @@ def remove_repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataF
     replaced.
     """
     own = docs.drop("removed_lines")
-    removed = repeated_lines(own.select("doc_id", "text"), percent).groupBy(F.col("doc_id").alias("of_doc")).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    removed = _removed_by_doc(repeated_lines(own.select("doc_id", "text"), percent))
     joined = own.join(removed, F.col("doc_id") == F.col("of_doc"), "left")
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
+    # Looking lines up by bit keeps texts of very many lines from taking time by the square of their number.
+    is_removed = lambda i: F.get("blocks", F.shiftright(i, 6)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i.bitwiseAND(63))) != 0
+    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(is_removed(i), F.lit(False)))
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return joined.select(*(text.alias(c) if c == "text" else c for c in own.columns), F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
 
