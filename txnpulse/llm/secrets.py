@@ -103,12 +103,13 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]+", least=32),
 )
 
+# A match of an open-ended run starts only where the run does, so long runs are read once.
 MORE_RULES = (
     Rule("private_key", r"-----BEGIN (?:RSA |EC |DSA |OPENSSH |PGP )?PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", least=40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=15),
-    Rule("url_login", r"[a-z]+://[^\s:/@]+:[^\s:/@]+@", least=10),
+    Rule("url_login", r"(?<![a-z])[a-z]+://[^\s:/@]+:[^\s:/@]+@", least=10),
 )
 
 
