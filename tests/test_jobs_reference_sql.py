@@ -14,6 +14,7 @@ CASES = {
     "topup_monitor_job": (streams.topup_monitor_job, "topup_monitor_job"),
     "shop_order_job": (streams.shop_order_job, "shop_order_job"),
     "recharge_unique_orders_job": (streams.recharge_unique_orders_job, "recharge_unique_orders_job"),
+    "final_hours_job": (streams.final_hours_job, "final_hours_job"),
     "fact_archive_job": (streams.fact_archive_job, "fact_archive_job"),
     "word_count_from_latest": (streams.word_count_from_latest, "word_count_from_latest"),
     "recharge_overview_stream": (streams.recharge_overview_stream, "recharge_daily_overview"),

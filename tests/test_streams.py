@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalize
 from txnpulse.operators import metrics as M
+from txnpulse.operators.orders import parse_orders
 from txnpulse.plans import inputs as I
 from txnpulse.plans import stores
-from txnpulse.plans.streams import LIVE_FEEDS, fact_archives, token_totals, unique_orders, words_from_latest
+from txnpulse.plans.streams import LIVE_FEEDS, fact_archives, final_hours, token_totals, unique_orders, words_from_latest
 from txnpulse.schemas import FEED_SCHEMA
 from txnpulse.sources.feeds import feed_stream
+from txnpulse.streaming.final_hours import FinalHours
 from txnpulse.streaming.jobs import RechargeMonitor, RunningTotals, ShopOrderJob, TopupMonitor, offset_report
 from txnpulse.streaming.runner import run_to_end
 
@@ -223,3 +225,48 @@ def test_word_count_prints_ten_rows_of_each_batch(spark, scratch, capsys):
     printed = capsys.readouterr().out
     assert printed.count("|word") == 10 and "only showing top 10 rows" in printed
     assert job.result().count() == 15
+
+
+def test_final_hours_do_not_depend_on_batches_or_failures(spark, data_dir, scratch):
+    folder, fired = f"{data_dir}/odd", []
+    for name, feed in LIVE_FEEDS.items():
+        land(spark, folder, feed, f"{scratch}/{name}", pieces=3)
+
+    def fail_once(batch_id):
+        if batch_id == 1 and not fired:
+            fired.append(batch_id)
+            raise RuntimeError("made-up failure for the test")
+
+    def run(**kwargs):
+        return final_hours(spark, folder, f"{scratch}/work", {name: feed_stream(spark, f"{scratch}/{name}/*", 1) for name in LIVE_FEEDS}, **kwargs)
+
+    try:
+        run(on_batch_written=fail_once)
+    except Exception:
+        pass
+    assert fired
+    jobs, whole = run(), final_hours(spark, folder)
+    for name in LIVE_FEEDS:
+        assert same(jobs[name].figures(), whole[name].figures())
+        assert jobs[name].final().count() == jobs[name].final().select("window_start").distinct().count() > 0
+        assert jobs[name].rejects().count() > 0
+
+
+def test_hours_are_published_once_every_partition_has_passed_them(spark, scratch):
+    at = lambda day, hour, minute=0: datetime(2026, 3, day, hour, minute, tzinfo=timezone.utc)
+    line = lambda when, amount: f"{when:%Y%m%d%H%M} 1.2.3.4 books pen {amount}"
+    batches = [
+        [(0, 0, at(1, 5, 10), line(at(1, 5), 3)), (0, 1, at(2, 7), "no order")],  # one partition is ahead
+        [(1, 0, at(1, 5, 20), line(at(1, 5), 4)), (1, 1, at(2, 5, 59), line(at(1, 5), 5))],  # its neighbour still has orders of the hour
+        [(1, 2, at(2, 6), line(at(1, 5), 100)), (0, 2, at(2, 8), line(at(2, 8), 7))],  # exactly at closing time: too late
+        [(0, 3, at(2, 9), line(at(1, 5), 200))]]
+    published = []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame([("t", part, offset, when, None, text) for part, offset, when, text in rows], FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{n}")
+        job = FinalHours(spark, f"{scratch}/job", parse_orders, "amount", partitions=2)
+        run_to_end(job.start(feed_stream(spark, f"{scratch}/in/*", 1)))
+        published.append([(r.orders, r.money) for r in job.final().collect()])
+    assert published == [[], [], [(3, Decimal("12.00"))], [(3, Decimal("12.00"))]]
+    job.publish_read()
+    job.publish_read()
+    assert [tuple(r)[1:] for r in job.figures().collect()] == [(3, Decimal("12.00"), 2, Decimal("300.00"))]

@@ -23,6 +23,7 @@ from txnpulse.sinks.kv_store import with_prefixes
 from txnpulse.sinks.live_store import FolderStore
 from txnpulse.sources.feeds import after_start, feed_stream, fixed_start, store_dump_stream
 from txnpulse.streaming.archive import FactArchive
+from txnpulse.streaming.final_hours import WAITING_HOURS, FinalHours, publish_hours
 from txnpulse.streaming.jobs import (
     RechargeMonitor,
     RunningTotals,
@@ -312,3 +313,22 @@ def fact_archive_job(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(archives[name].facts().select(F.lit(source).alias("source"), "topic_partition", "record_offset", "event_time", "day",
                                                    F.col(amount).alias("amount"), place.alias("place")))
     return parts[0].union(parts[1]).union(parts[2])
+
+
+def final_hours(spark: SparkSession, folder: str, work: str | None = None, streams: dict[str, DataFrame] | None = None,
+                waiting_hours: int = WAITING_HOURS, **kwargs) -> dict[str, FinalHours]:
+    """Publish the closed hours of the ``recharge``, ``topup`` and ``orders`` feeds."""
+    use_utc(spark)
+    work = work or new_run_folder(spark, "final-hours")
+    steps = {"recharge": (lambda batch: parse_recharge(recharge_filter(batch)), "fee"), "topup": (parse_topup, "amount"), "orders": (parse_orders, "amount")}
+    jobs = {name: FinalHours(spark, f"{work}/{name}", parse, money, waiting_hours, **kwargs) for name, (parse, money) in steps.items()}
+    publish_hours([(job, (streams or {}).get(name) or _stream(spark, folder, LIVE_FEEDS[name])) for name, job in jobs.items()])
+    return jobs
+
+
+def final_hours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Final orders and money of each closed hour of the three feeds, and what came too late for them."""
+    jobs = final_hours(spark, folder)
+    parts = [jobs[name].figures().select(F.lit(source).alias("source"), "window_start", "orders", "money", "late_orders", "late_money")
+             for name, source in (("recharge", "recharge"), ("topup", "topup"), ("orders", "order"))]
+    return parts[0].union(parts[1]).union(parts[2])
