@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnpulse.llm.quality_classifier import CHUNK, ByteNetwork, document_quality, fit_network, score_texts
+from txnpulse.llm.page_text import region_lines
+from txnpulse.llm.quality_classifier import CHUNK, ByteNetwork, document_quality, fit_network, quality_labels, score_texts
 from txnpulse.llm.quality_rules import FEATURES, LineField, document_rules, fit_lines, judge_lines, line_runs
 
 from .corpus import SCHEMA, odd_documents
@@ -103,3 +104,29 @@ def test_lines_are_learned_from_whole_texts(spark):
     field = fit_lines(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(n, 1 - n % 2) for n, _ in docs], "doc_id long, label int"))
     assert field.weights[1] < -0.5
     assert [line_runs(5, 45, 40), line_runs(0, 100, 40), line_runs(0, 9, 3)] == [[(5, 45)], [(0, 10), (30, 40), (60, 70), (90, 100)], [(0, 3)]]
+
+
+def test_markup_labels_lines():
+    page = ('<body>outside<nav><ul><li><a href="/x">One</a> two</li><li> </li></ul></nav><div class="box ad"><div>Buy</div> now</div>'
+            '<article><h1>Title &amp; more</h1><p>Text <b>goes<br>on</p><aside>See also</aside>end</article><footer>Made by')
+    assert region_lines(page) == [("One two", 0), ("Buy", 0), ("now", 0), ("Title & more", 1), ("Text goes", 1), ("on", 1), ("See also", 0), ("end", 1), ("Made by", 0)]
+    assert region_lines("") == region_lines("</nav><p>no region") == []
+
+
+def test_boilerplate_around_content_is_told_apart(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    field = fit_lines(docs, quality_labels(spark, folder), pages)
+    content = ["The harbour was quiet that morning, and the boats lay still beside the long stone wall until the wind turned.",
+               "Nobody had expected the letter to arrive so early, but it changed the plans of the whole family within an hour.",
+               "They walked along the river for a while, talked about the old mill, and returned home before the rain began.",
+               "The shop at the corner had been closed since the spring, though its owner still swept the steps every Monday.",
+               "Her brother wrote that the bridge would open again in the summer, if the council could agree on who should pay.",
+               "It was the third winter without snow, and the children had long stopped asking when they could use the sledge.",
+               "A train passed behind the gardens at noon, so slowly that one could read the names painted on every wagon."]
+    menu = ["Home", "News", "Contact", "Login", "Search", "Help"]
+    text = "\n".join(menu + content + menu)
+    found = judge_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"), field).first()
+    assert found.content_lines == [0] * 6 + [1] * 7 + [0] * 6
+    assert found.content_share == sum(len(line.split()) for line in content) / len(text.split())

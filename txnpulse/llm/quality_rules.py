@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnpulse.llm.labelled_sample import labelled_sample
+from txnpulse.llm.page_text import region_lines
 from txnpulse.llm.quality_classifier import quality_labels
 from txnpulse.llm.words import WordKind, hash_words, mix, text_slices, word_spans
 
@@ -35,10 +36,10 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LEAST_CONTENT_SHARE = 0.5
 
-_ODD, _UPPER, _DIGIT, _POINT = (np.isin(np.arange(256), list(chars)) for chars in (b"#*$%&|<>", range(65, 91), range(48, 58), b".!?,;:"))
+_ODD, _UPPER, _DIGIT, _POINT, _STOP = (np.isin(np.arange(256), list(chars)) for chars in (b"#*$%&|<>", range(65, 91), range(48, 58), b".!?,;:", b".!?"))
 _CHAR = (np.arange(256) < 0x80) | (np.arange(256) >= 0xC0)
 
-FEATURES = 10
+FEATURES = 12
 
 
 @dataclass
@@ -104,7 +105,8 @@ def describe(data: np.ndarray, offsets: np.ndarray) -> Described:
     features = np.stack([
         np.ones(len(chars)), np.minimum(1, 5 * share(_ODD)), np.minimum(1, 2 * share(_UPPER)), np.minimum(1, 5 * share(_DIGIT)), np.minimum(1, 5 * share(_POINT)),
         _sums(same_as_last, first_word, end_word) / np.maximum(1, line_words), _sums(repeated, first_word, end_word) / np.maximum(1, line_words),
-        again, line_words < 4, np.minimum(1, chars / np.maximum(1, line_words) / 20)], axis=1)
+        again, line_words < 4, np.minimum(1, chars / np.maximum(1, line_words) / 20),
+        np.minimum(1, line_words / 12), _STOP[data[ends[end_word - 1] - 1]]], axis=1)
     return Described(counts, line_text, line_words, features)
 
 
@@ -177,13 +179,35 @@ def line_runs(first: int, end: int, most: int) -> list[tuple[int, int]]:
     return [(int(a), int(a) + size) for a in np.linspace(first, end - size, most // size)]
 
 
-def fit_lines(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_lines: int = SAMPLE_LINES) -> LineField:
-    """Fit a field on labelled texts, whose lines all take the text's label (``labels``: ``doc_id``, ``label``).
+def page_samples(pages: DataFrame, size: int) -> DataFrame:
+    """Lines of at most ``size`` web pages (``page_id``, ``html``) as texts, with a byte for each line that says if it is content."""
 
-    At most ``sample_texts`` texts and ``sample_lines`` lines of each, in runs
-    spread over the whole text, are described on the cluster and sent to the
-    driver.  Each run is fitted as a sequence of its own.
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [region_lines(page) for page in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").cast(pa.string()), pa.array(["\n".join(line for line, _ in lines) for lines in found], pa.string()),
+                pa.array([bytes(label for _, label in lines) for lines in found], pa.binary())], names=["doc_id", "text", "line_labels"])
+
+    texts = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"))
+    chosen = pages.select(F.col("page_id").alias("doc_id"), F.lit(0).alias("label"))
+    return labelled_sample(texts, chosen, size).mapInArrow(split, "doc_id string, text string, line_labels binary")
+
+
+def fit_lines(docs: DataFrame, labels: DataFrame, pages: DataFrame | None = None, sample_texts: int = SAMPLE_TEXTS, sample_lines: int = SAMPLE_LINES) -> LineField:
+    """Fit a field on the lines of labelled texts and of web pages.
+
+    All lines of a labelled text take its label (``labels``: ``doc_id``,
+    ``label``).  Lines of ``pages`` take theirs from the page's markup, so they
+    teach the field where boilerplate and content meet within one text.  An
+    article can itself be junk: its lines count as content only where a field
+    fitted on the labelled texts alone agrees.
+
+    At most ``sample_texts`` texts, as many pages, and ``sample_lines`` lines of
+    each, in runs spread over the whole text, are described on the cluster and
+    sent to the driver.  Each run is fitted as a sequence of its own.
     """
+    drawn = {"from_page": pa.bool_(), "doc_id": pa.string(), "labels": pa.binary(), "lines": pa.binary()}
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,14 +215,30 @@ def fit_lines(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEX
                 found = describe(data, offsets)
                 bounds = np.searchsorted(found.line_text, np.arange(stop - first + 1))
                 own = batch.slice(first, stop - first)
-                runs = [(n, found.features[a:b].tobytes()) for n, ends in enumerate(zip(bounds[:-1], bounds[1:])) for a, b in line_runs(*ends, sample_lines)]
-                own = own.take(pa.array([n for n, _ in runs], pa.int64()))
-                yield pa.RecordBatch.from_arrays([own.column("doc_id").cast(pa.string()), own.column("label").cast(pa.int32()), pa.array([run for _, run in runs], pa.binary())], names=["doc_id", "label", "lines"])
-
-    rows = sorted(labelled_sample(docs, labels, sample_texts).mapInArrow(lines, "doc_id string, label int, lines binary").collect())
+                ids, given, whole = (own.column(c).to_pylist() for c in ("doc_id", "line_labels", "label"))
+                rows = []
+                for n, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+                    label = given[n] if given[n] is not None else bytes([whole[n]]) * int(end - start)
+                    rows += [(given[n] is not None, ids[n], label[a - start:b - start], found.features[a:b].tobytes()) for a, b in line_runs(start, end, sample_lines)]
+                columns = zip(*rows) if rows else [[]] * len(drawn)
+                yield pa.RecordBatch.from_arrays([pa.array(list(values), kind) for values, kind in zip(columns, drawn.values())], names=list(drawn))
+
+    sample = labelled_sample(docs, labels, sample_texts).select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("label").cast("int").alias("label"))
+    if pages is not None:
+        sample = sample.unionByName(page_samples(pages, sample_texts), allowMissingColumns=True)
+    else:
+        sample = sample.withColumn("line_labels", F.lit(None).cast("binary"))
+    rows = sorted(sample.mapInArrow(lines, "from_page boolean, doc_id string, labels binary, lines binary").collect())
     features = np.frombuffer(b"".join(row["lines"] for row in rows)).reshape(-1, FEATURES)
-    count = [len(row["lines"]) // (8 * FEATURES) for row in rows]
-    return LineField().fit(features, np.repeat(np.arange(len(rows)), count), np.repeat(np.array([row["label"] for row in rows], dtype=np.int64), count))
+    label = np.frombuffer(b"".join(row["labels"] for row in rows), dtype=np.uint8).astype(np.int64)
+    count = [len(row["labels"]) for row in rows]
+    text, from_page = np.repeat(np.arange(len(rows)), count), np.repeat(np.array([row["from_page"] for row in rows], dtype=bool), count)
+    whole = LineField().fit(features[~from_page], text[~from_page], label[~from_page])
+    article = np.flatnonzero(from_page & (label == 1))
+    if not len(article):
+        return whole
+    label[article] = whole.decode(features[article], text[article])
+    return LineField().fit(features, text, label)
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -237,6 +277,7 @@ def judge_lines(docs: DataFrame, field: LineField) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts of every document, whether they fail it, and whether it is kept for its share of content."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    judged = judge_lines(docs, fit_lines(docs, quality_labels(spark, folder)))
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "html")
+    judged = judge_lines(docs, fit_lines(docs, quality_labels(spark, folder), pages))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return judged.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (F.col("content_share") >= LEAST_CONTENT_SHARE)).alias("kept"), "content_share")
