@@ -3,8 +3,9 @@
 import json
 
 from txnpulse.plans import batch
-from txnpulse.sources.feeds import kafka_options, offsets_predicate, read_from_offsets
+from txnpulse.sources.feeds import feed_stream, kafka_options, offsets_predicate, read_from_offsets
 from txnpulse.plans import inputs as I
+from txnpulse.streaming.runner import BatchLog, run_to_end, start
 
 
 def test_subscribe_options():
@@ -37,3 +38,11 @@ def test_default_resume_reads_even_partitions(spark, data_dir):
     got = batch.feed_read_from_offsets(spark, f"{data_dir}/odd")
     parts = {r.topic_partition for r in got.select("topic_partition").distinct().collect()}
     assert parts and all(p % 2 == 0 for p in parts)
+
+
+def test_one_file_of_another_file_system_is_read_as_a_stream(spark, data_dir, scratch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.streamtest.link./in", f"file://{data_dir}/odd")
+    stream = feed_stream(spark, "viewfs://streamtest/in/text_feed.parquet")
+    log = BatchLog(spark, f"{scratch}/log")
+    run_to_end(start(stream, log.write, f"{scratch}/checkpoint"))
+    assert log.read().count() == spark.read.parquet(f"{data_dir}/odd/text_feed.parquet").count() > 0

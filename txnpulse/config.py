@@ -54,15 +54,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed from Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -71,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file, on the file system that Spark uses for it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
+    return found is not None and len(found) == 1 and bool(found[0].isFile())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty if it is absent)."""
     jvm = spark.sparkContext._jvm

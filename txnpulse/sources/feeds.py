@@ -9,14 +9,13 @@ of silently changing types.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnpulse.config import local_path, path_exists
+from txnpulse.config import is_file, path_exists
 from txnpulse.schemas import FEED_SCHEMA, STORE_SCHEMA
 
 ENVELOPE_COLUMNS = ["topic", "topic_partition", "record_offset", "record_ts", "msg_key", "value"]
@@ -27,14 +26,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def _stream_glob(path: str) -> str:
+def _stream_glob(spark: SparkSession, path: str) -> str:
     """The file source lists folders; a single file is named by a glob that
     matches exactly that file."""
-    plain = local_path(path)
-    if os.path.isfile(plain):
-        head, tail = os.path.split(path.rstrip("/"))
-        return f"{head}/{{{tail}}}"
-    return path
+    head, _, tail = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{tail}}}" if head and "*" not in tail and is_file(spark, path) else path
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +43,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(_stream_glob(path))
+    return reader.parquet(_stream_glob(spark, path))
 
 
 def fixed_start(feed: DataFrame, moment: datetime, folder: str) -> DataFrame:
@@ -75,7 +71,7 @@ def after_start(stream: DataFrame, start: DataFrame) -> DataFrame:
 
 def store_dump_stream(spark: SparkSession, path: str) -> DataFrame:
     """A key-value store's dump as a stream, all of it in the first micro-batch."""
-    return spark.readStream.schema(STORE_SCHEMA).parquet(_stream_glob(path))
+    return spark.readStream.schema(STORE_SCHEMA).parquet(_stream_glob(spark, path))
 
 
 def kafka_options(
