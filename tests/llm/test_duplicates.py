@@ -5,9 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from txnpulse.llm import line_duplicates
 from txnpulse.llm.graph_components import components
 from txnpulse.llm.line_duplicates import remove_repeated_lines
 from txnpulse.llm.near_duplicates import group_near_duplicates
+from txnpulse.llm.shared_tables import written
 
 from .corpus import SCHEMA, odd_documents
 
@@ -79,6 +81,25 @@ def test_a_text_of_very_many_lines(spark):
     assert found[2].text == "some other text\nits end" and found[2].removed_lines == [1, 2]
 
 
+def test_near_copies_unlike_the_earliest_line_are_not_all_paired(spark, monkeypatch):
+    # The earliest line lacks the most frequent words, by which lines are not looked up.
+    common = [f"word{n}" for n in range(18)] + [f"word{n}" for n in range(15, 18)] * 3
+    texts = [" ".join(common[:15])] + [" ".join([*common, f"own{n}"]) for n in range(400)]
+    sizes = []
+
+    def counted(df, name):
+        table = written(df, name)
+        if name == "line-pairs":
+            sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_duplicates, "written", counted)
+    monkeypatch.setattr(line_duplicates, "HOT_SHARE", 1)
+    found = {r.doc_id: r.removed_lines for r in remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert sorted(doc_id for doc_id, lines in found.items() if not lines) == [0, 1]
+    assert sum(sizes) < 10 * len(texts)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert group_near_duplicates(empty).count() == 0

@@ -4,9 +4,10 @@ A line is a set of words.  All sets list their words from the rarest to the
 most frequent; two similar sets must then share a word among the first few of
 each.  Lines that share such a word and whose lengths and places allow enough
 common words are compared in full, and a line is removed if it is similar to
-an earlier one.  Every line is first compared with the earliest that shares a
-word, which settles groups of copies without pairing them all; only lines still
-without a match are compared with all earlier ones, the likeliest first.
+an earlier one.  For each of its rare words, every line is first compared with
+the earliest line that shares it and with the last one before it, which settles
+groups of near copies without pairing them all; only lines still without a match
+are compared with all earlier ones, the likeliest first.
 """
 
 from __future__ import annotations
@@ -18,14 +19,11 @@ from txnpulse.llm.shared_tables import written
 
 LIKE_PERCENT = 80
 
-WORD_BUCKETS = 1 << 16
+WORD_BUCKETS = 1 << 18
 """Words are counted in this many buckets; a word is as rare as its bucket."""
 
 LINE_BUCKETS = 1 << 20
 
-POSTED_LONGS, PARITY_LONGS = 2, 4
-"""Postings carry so many times 64 parity bits; lines that are paired are compared by more before their words are."""
-
 HOT_SHARE, HOT_PARTS = 1000, 64
 """Lines that share a word with more than one in HOT_SHARE of all words are first compared in so many parts."""
 
@@ -65,15 +63,19 @@ def _parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
-def _parities(words: Column, longs: int) -> list[Column]:
-    """Parity bits of a line, with its words dealt over so many longs (a power of two)."""
-    part = lambda n: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(longs - 1) == n)
-    return [_parity(part(n)).alias(f"parity_{n}") for n in range(longs)]
+PARITIES = ("parity_half", "parity_all")
+
 
+def _parities(words: Column) -> list[Column]:
+    """Parity bits of about half of a line's words, and of all."""
+    half = F.filter(words, lambda w: w.bitwiseAND(64) == 0)
+    return [_parity(half).alias("parity_half"), _parity(words).alias("parity_all")]
 
-def _unlike(longs: int) -> Column:
-    """Parity bits in which two lines differ."""
-    return sum(F.bit_count(F.col(f"parity_{n}").bitwiseXOR(F.col(f"first_parity_{n}"))) for n in range(longs))
+
+def _unlike(other: str) -> Column:
+    """Parity bits in which two lines differ, counted for each half of the words."""
+    half, every = (F.col(c).bitwiseXOR(F.col(f"{other}_{c}")) for c in PARITIES)
+    return F.bit_count(half) + F.bit_count(every.bitwiseXOR(half))
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -95,17 +97,27 @@ def _posted(size: Column, place: Column, settled: Column) -> Column:
     return F.shiftleft(size.cast("long"), 32) + F.shiftleft(place.cast("long"), 1) + settled
 
 
-def _may_match(percent: int) -> Column:
+def _before(other: str) -> Column:
+    """Whether the line that a line is paired with comes before it."""
+    doc_id, line = F.col(f"{other}_doc_id"), F.col(f"{other}_line")
+    return (doc_id < F.col("doc_id")) | (doc_id == F.col("doc_id")) & (line < F.col("line"))
+
+
+def _may_match(other: str, percent: int, rarest: bool) -> Column:
     """Length, positional and parity filter for two lines that share a posted word.
 
+    If only the ``rarest`` word that they share has to pass, no word before it
+    counts as shared.
+
     A settled line is held to more words than it has.  Said so, the condition
     needs both lines, and a join of postings with themselves shuffles them once.
     """
-    n, m = (F.shiftright(c, 32) for c in ("posted", "first_posted"))
-    i, j = (F.shiftright(F.col(c).bitwiseAND((1 << 32) - 1), 1) for c in ("posted", "first_posted"))
+    n, m = (F.shiftright(c, 32) for c in ("posted", f"{other}_posted"))
+    i, j = (F.shiftright(F.col(c).bitwiseAND((1 << 32) - 1), 1) for c in ("posted", f"{other}_posted"))
     lengths = (n * 100 >= m * percent) & (m * 100 >= n * percent)
     needed = _needed(n, m, percent) + F.col("posted").bitwiseAND(1) * (n + m)
-    return lengths & _few_differ(_unlike(POSTED_LONGS), n, m, percent) & (F.least(i, j) + F.least(n - i, m - j) >= needed)
+    places = (F.least(n - i, m - j) >= needed) & (i + j <= n + m - 2 * needed) if rarest else F.least(i, j) + F.least(n - i, m - j) >= needed
+    return lengths & places & _few_differ(_unlike(other), n, m, percent)
 
 
 PAIR = ("doc_id", "line", "first_doc_id", "first_line")
@@ -122,35 +134,24 @@ def _in_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return lines.withColumn("bucket", bucket("doc_id", "line")).join(F.broadcast(ends), "bucket", "left_semi").drop("bucket")
 
 
-def _paired_sets(pairs: DataFrame, docs: DataFrame, rarity: Column) -> DataFrame:
-    """The word sets of all lines in pairs, read again from the texts."""
-    sets = _in_pairs(_lines(docs), pairs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words"))
-    return written(sets.select("*", F.size("words").alias("size"), *_parities(F.col("words"), PARITY_LONGS)), "line-sets")
-
-
-def _with_both(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pairs with the columns of both lines, those of the earlier one named ``first_...``."""
-    return pairs.join(lines.select(*(F.col(c).alias(f"first_{c}") for c in lines.columns)), ["first_doc_id", "first_line"]).join(lines, ["doc_id", "line"])
-
-
-def _similar(pairs: DataFrame, docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Lines similar to an earlier line that they are paired with.
 
     Each line is compared with the likeliest first, and only if that fails with
-    the others.
+    the others.  Their words are read again from the texts.
     """
-    sets = _paired_sets(pairs, docs, rarity)
-    briefly = _with_both(pairs, sets.drop("words")).withColumn("unlike", _unlike(PARITY_LONGS))
-    likely = written(briefly.where(_few_differ(F.col("unlike"), F.col("size"), F.col("first_size"), percent)).select(*PAIR, "unlike"), "likely-pairs")
+    sets = written(_in_pairs(_lines(docs), pairs).select("doc_id", "line", F.array_distinct(_words(F.col("words"))).alias("words")), "line-sets")
 
     def confirmed(some: DataFrame) -> DataFrame:
-        both = _with_both(some.select(*PAIR), _in_pairs(sets.select("doc_id", "line", "words"), some)).withColumn("shared", F.size(F.array_intersect("words", "first_words")))
+        chosen = _in_pairs(sets, some)
+        both = some.join(chosen.toDF("first_doc_id", "first_line", "first_words"), ["first_doc_id", "first_line"]).join(chosen, ["doc_id", "line"])
+        both = both.withColumn("shared", F.size(F.array_intersect("words", "first_words")))
         like = F.col("shared") * 100 >= (F.size("words") + F.size("first_words") - F.col("shared")) * percent
         return written(both.where(like).select("doc_id", "line").distinct(), "matched-lines")
 
-    likeliest = likely.groupBy("doc_id", "line").agg(F.min(F.struct("unlike", "first_doc_id", "first_line")).alias("first")).select("doc_id", "line", "first.*")
+    likeliest = pairs.groupBy("doc_id", "line").agg(F.min(F.struct("unlike", "first_doc_id", "first_line")).alias("first")).select("doc_id", "line", "first.first_doc_id", "first.first_line")
     matched = confirmed(likeliest)
-    others = likely.join(likeliest.select(*PAIR), [*PAIR], "left_anti").join(matched, ["doc_id", "line"], "left_anti")
+    others = pairs.select(*PAIR).join(likeliest, [*PAIR], "left_anti").join(matched, ["doc_id", "line"], "left_anti")
     return matched.union(confirmed(others))
 
 
@@ -165,41 +166,38 @@ def repeated_lines(docs: DataFrame, percent: int = LIKE_PERCENT) -> DataFrame:
     rarity, n_words = word_rarity(docs)
     ranked = _lines(docs).select("doc_id", "line", _ranked(F.col("words"), rarity).alias("words")).withColumn("size", F.size("words"))
     prefix = F.col("size") - F.ceil(F.col("size") * percent / F.lit(100)).cast("int") + 1
-    parities = [f"parity_{n}" for n in range(POSTED_LONGS)]
     # Two hashes with different starts, 128 bits together, stand for a set of words.
     whole = [F.xxhash64(F.lit(n), "words").alias(f"whole_{n}") for n in range(2)]
     same = ["whole_0", "whole_1"]
-    heads = written(ranked.select("doc_id", "line", *whole, "size", *_parities(F.col("words"), POSTED_LONGS), F.slice("words", F.lit(1), prefix).alias("words")), "line-heads")
+    heads = written(ranked.select("doc_id", "line", *whole, "size", *_parities(F.col("words")), F.slice("words", F.lit(1), prefix).alias("words")), "line-heads")
 
     # Lines with one set of words: all but the earliest are repeats, and only the earliest goes on.
-    earliest = heads.groupBy(*same).agg(F.min(F.struct("doc_id", "line", "size", *parities, "words")).alias("line"), F.count("*").alias("n"))
+    earliest = heads.groupBy(*same).agg(F.min(F.struct("doc_id", "line", "size", *PARITIES, "words")).alias("line"), F.count("*").alias("n"))
     earliest = written(earliest.select(*same, "n", "line.*"), "distinct-lines")
     copied = earliest.where("n > 1").select(*same, F.col("doc_id").alias("first_doc_id"), F.col("line").alias("first_line"))
     copies = heads.select("doc_id", "line", *same).join(copied, same).where("doc_id <> first_doc_id or line <> first_line").select("doc_id", "line")
 
-    columns = ("doc_id", "line", *parities, "posted")
+    columns = ("doc_id", "line", *PARITIES, "posted")
     frequent = F.shiftrightunsigned("word", 57) >= max(1, n_words // HOT_SHARE).bit_length()
     part = F.when(frequent, F.pmod(F.xxhash64("doc_id"), F.lit(HOT_PARTS))).otherwise(F.lit(0)).cast("int")
     by_word = Window.partitionBy("word", "part").orderBy("doc_id", "line")
     # The rarest word that two similar lines of one length share is among these.
     soonest = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * 2 * percent / F.lit(100 + percent)).cast("int") + 1)
-    listed = earliest.select("doc_id", "line", "size", *parities, F.posexplode(soonest).alias("place", "word"))
-    listed = listed.select("word", part.alias("part"), "doc_id", "line", *parities, _posted(F.col("size"), F.col("place"), F.lit(0)).alias("posted"))
-    nearest = listed.withColumn("first", F.first(F.struct(*columns)).over(by_word)).select(*columns, *(F.col(f"first.{c}").alias(f"first_{c}") for c in columns))
-    pairs = written(nearest.where(_before() & _may_match(percent)).select(*PAIR).distinct(), "line-pairs")
-    matched = _similar(pairs, docs, rarity, percent)
+    listed = earliest.select("doc_id", "line", "size", *PARITIES, F.posexplode(soonest).alias("place", "word"))
+    listed = listed.select("word", part.alias("part"), "doc_id", "line", *PARITIES, _posted(F.col("size"), F.col("place"), F.lit(0)).alias("posted"))
+    nearest = listed.select(*columns, F.first(F.struct(*columns)).over(by_word).alias("first"), F.lag(F.struct(*columns)).over(by_word).alias("last"))
+    nearest = nearest.select(*columns, *(F.col(f"{other}.{c}").alias(f"{other}_{c}") for other in ("first", "last") for c in columns))
+    likely = {other: _before(other) & _may_match(other, percent, rarest=False) for other in ("first", "last")}
+    partners = F.array(*(F.when(may, F.struct(F.col(f"{other}_doc_id").alias("first_doc_id"), F.col(f"{other}_line").alias("first_line"), _unlike(other).alias("unlike"))) for other, may in likely.items()))
+    pairs = nearest.where(likely["first"] | likely["last"]).select("doc_id", "line", F.explode(partners).alias("partner")).where("partner is not null")
+    matched = _similar(written(pairs.select("doc_id", "line", "partner.*").distinct(), "line-pairs"), docs, percent)
 
     settled = earliest.join(matched.withColumn("settled", F.lit(1)), ["doc_id", "line"], "left")
-    listed = settled.select("doc_id", "line", "size", *parities, F.coalesce("settled", F.lit(0)).alias("settled"), F.posexplode("words").alias("place", "word"))
-    listed = listed.select("word", "doc_id", "line", *parities, _posted(F.col("size"), F.col("place"), F.col("settled")).alias("posted"))
+    listed = settled.select("doc_id", "line", "size", *PARITIES, F.coalesce("settled", F.lit(0)).alias("settled"), F.posexplode("words").alias("place", "word"))
+    listed = listed.select("word", "doc_id", "line", *PARITIES, _posted(F.col("size"), F.col("place"), F.col("settled")).alias("posted"))
     both = listed.alias("own").join(listed.alias("first"), "word").select(*(f"own.{c}" for c in columns), *(F.col(f"first.{c}").alias(f"first_{c}") for c in columns))
-    rest = written(both.where(_before() & _may_match(percent)).select(*PAIR).distinct(), "line-pairs")
-    return copies.union(matched).union(_similar(rest, docs, rarity, percent))
-
-
-def _before() -> Column:
-    """Whether the line that a line is paired with comes before it."""
-    return (F.col("first_doc_id") < F.col("doc_id")) | (F.col("first_doc_id") == F.col("doc_id")) & (F.col("first_line") < F.col("line"))
+    rest = both.where(_before("first") & _may_match("first", percent, rarest=True)).select(*PAIR, _unlike("first").alias("unlike"))
+    return copies.union(matched).union(_similar(written(rest.distinct(), "line-pairs"), docs, percent))
 
 
 def _removed_by_doc(removed: DataFrame) -> DataFrame:
